@@ -34,13 +34,14 @@ def normalize(value):
             return "nan"
         return round(value, 6)
     if isinstance(value, Decimal):
-        return round(float(value), 6) if value == value.to_integral_value() or True else value
+        return round(float(value), 6)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
-        return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
+        # Maps and structs alike become sorted (key, value) pairs.
+        return tuple(sorted(((normalize(k), normalize(v)) for k, v in value.items()), key=repr))
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
     return value
 
 
