@@ -43,8 +43,10 @@ def all_findings(transactions: DataFrame, pricing_rules: DataFrame,
     return commission.unionByName(discount)
 
 
-def as_stored_findings(findings: DataFrame, created_at: Column | None = None) -> DataFrame:
-    """Shape new findings as rows of the findings table (status ``detected``)."""
+def as_stored_findings(findings: DataFrame, created_at: Column | None = None,
+                       extra: tuple[str, ...] = ()) -> DataFrame:
+    """Shape new findings as rows of the findings table (status ``detected``),
+    keeping the ``extra`` columns after the table's own."""
     created = created_at if created_at is not None else F.col("created_at")
     out = (findings
            .withColumn("id", finding_id(F.col("transaction_id"), F.col("leakage_type")))
@@ -54,7 +56,7 @@ def as_stored_findings(findings: DataFrame, created_at: Column | None = None) ->
         out = out.withColumn(name, F.lit(None).cast("string"))
     for name in ["assigned_at", "resolved_at"]:
         out = out.withColumn(name, F.lit(None).cast("timestamp"))
-    return out.select(*FINDING_COLUMNS)
+    return out.select(*FINDING_COLUMNS, *extra)
 
 
 def append_findings(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ def data_root() -> str:
 def spark():
     session = build_session(master="local[4]", app_name="leakwatch-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="leakwatch-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # The checkpoint folder is a cluster setting; bring one only where none is named.
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leakwatch-ckpt-"))
     yield session
     session.stop()
 
