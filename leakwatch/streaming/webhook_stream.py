@@ -131,6 +131,9 @@ class FindingsStream:
         self.policy = policy
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            # A no-data batch (run to advance the watermark) changes nothing.
+            return
         ledger = read_table(self.spark, self.root, "txn_ledger")
         pricing = read_table(self.spark, self.root, "pricing_rules")
         discount_rules = read_table(self.spark, self.root, "discount_rules")
@@ -185,6 +188,8 @@ class DedupStream:
         self.out = outputs
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         objs = transaction_objects(batch).where(~F.col("invalid_json"))
         ids = objs.select(F.col("obj.id").alias("id"), "payload_id", "received_at",
                           "position").where(F.col("id").isNotNull() & (F.col("id") != ""))
