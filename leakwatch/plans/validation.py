@@ -117,7 +117,7 @@ def custom_rules(spark: SparkSession, root: str) -> DataFrame:
     return (com.commission_findings(s.txn_ledger, s.pricing_rules, CODED,
                                     example_custom_rules())
             .select("transaction_id", "leakage_type", "severity", "leakage_amount",
-                    "expected_amount", "actual_amount", "description"))
+                    "expected_amount", "actual_amount"))
 
 
 def running_discount_uses(spark: SparkSession, root: str) -> DataFrame:
@@ -304,3 +304,115 @@ FROM stored s FULL OUTER JOIN computed c
 WHERE c.transaction_id IS NULL OR s.transaction_id IS NULL
    OR s.severity IS DISTINCT FROM c.severity
    OR s.leakage_amount IS DISTINCT FROM c.leakage_amount"""
+
+DOCUMENTED_POLICY_FINDINGS_SQL = """
+WITH active AS (SELECT * FROM pricing_rules WHERE is_active = TRUE),
+exact_rule AS (SELECT category, product_type, min(id) AS rule_id FROM active GROUP BY 1, 2),
+fallback_rule AS (SELECT category, min(id) AS rule_id FROM active GROUP BY 1),
+priced AS (
+  SELECT t.*, r.base_take_rate, r.minimum_price,
+    (CASE WHEN t.discount_code IS NOT NULL THEN t.commission_amount + t.net_to_seller
+          ELSE t.gross_amount END) * r.base_take_rate * 0.01 - t.commission_amount AS gap
+  FROM txn_ledger t
+  LEFT JOIN exact_rule e ON e.category = t.category AND e.product_type = t.product_type
+  LEFT JOIN fallback_rule f ON f.category = t.category
+  JOIN active r ON r.id = coalesce(e.rule_id, f.rule_id)
+),
+commission AS (
+  SELECT id AS transaction_id,
+    CASE WHEN is_free_trial = TRUE AND gross_amount = 0 THEN 'free_trial_unpaid'
+         WHEN gap > 0.01 AND commission_amount = 0 THEN 'missing_commission'
+         WHEN gap > 0.01 AND coalesce(commission_rate, 0) < base_take_rate THEN 'wrong_rate'
+         WHEN gap > 0.01 AND gross_amount < minimum_price THEN 'underpriced'
+         WHEN gap > 0.01 THEN 'wrong_rate'
+         WHEN gross_amount < minimum_price THEN 'underpriced' END AS leakage_type,
+    CASE WHEN is_free_trial = TRUE AND gross_amount = 0 THEN 'medium'
+         WHEN gap > 0.01 AND commission_amount = 0 THEN 'critical'
+         WHEN gap > 0.01 AND coalesce(commission_rate, 0) < base_take_rate THEN 'high'
+         WHEN gap > 0.01 AND gross_amount < minimum_price THEN 'medium'
+         WHEN gap > 0.01 THEN 'high'
+         ELSE 'medium' END AS severity,
+    CAST(CASE WHEN is_free_trial = TRUE AND gross_amount = 0 THEN 0
+              WHEN gap > 0.01 THEN round(gap, 2) ELSE 0 END AS DECIMAL(10,2)) AS leakage_amount
+  FROM priced
+),
+code_rule AS (
+  SELECT d.* FROM discount_rules d
+  JOIN (SELECT code, min(id) AS id FROM discount_rules WHERE is_active = TRUE GROUP BY 1) m
+    ON m.id = d.id
+),
+lapsed AS (
+  SELECT code, min(valid_until) AS lapsed_until FROM discount_rules
+  WHERE is_active IS DISTINCT FROM TRUE GROUP BY code
+),
+checked AS (
+  SELECT t.id AS transaction_id, t.gross_amount, t.created_at, r.id AS rule_id,
+    r.valid_from, r.valid_until, r.max_uses, r.current_uses, r.minimum_purchase,
+    l.lapsed_until,
+    CASE WHEN r.discount_type = 'percentage' THEN t.gross_amount * r.discount_value * 0.01
+         ELSE r.discount_value END AS due,
+    t.gross_amount - t.net_to_seller - t.commission_amount AS given
+  FROM txn_ledger t
+  LEFT JOIN code_rule r ON r.code = t.discount_code
+  LEFT JOIN lapsed l ON l.code = t.discount_code
+  WHERE t.discount_code IS NOT NULL
+),
+discount AS (
+  SELECT transaction_id, 'expired_code' AS leakage_type, 'high' AS severity,
+         CAST(0 AS DECIMAL(18,6)) AS amount
+  FROM checked WHERE rule_id IS NULL AND lapsed_until < created_at
+  UNION ALL
+  SELECT transaction_id, 'invalid_code', 'high', 0 FROM checked
+  WHERE rule_id IS NULL AND NOT coalesce(lapsed_until < created_at, FALSE)
+  UNION ALL
+  SELECT transaction_id, 'expired_code', 'high', 0 FROM checked
+  WHERE rule_id IS NOT NULL
+    AND (created_at < valid_from OR (valid_until IS NOT NULL AND created_at > valid_until))
+  UNION ALL
+  SELECT transaction_id, 'exceeded_uses', 'medium', 0 FROM checked
+  WHERE rule_id IS NOT NULL AND max_uses IS NOT NULL AND current_uses >= max_uses
+  UNION ALL
+  SELECT transaction_id, 'below_minimum', 'medium', 0 FROM checked
+  WHERE rule_id IS NOT NULL AND gross_amount < minimum_purchase
+  UNION ALL
+  SELECT transaction_id, 'incorrect_discount_amount',
+         CASE WHEN given - due > 0 THEN 'high' ELSE 'medium' END, greatest(given - due, 0)
+  FROM checked WHERE rule_id IS NOT NULL AND abs(due - given) > 0.01
+)
+SELECT transaction_id, leakage_type, severity, leakage_amount FROM commission
+WHERE leakage_type IS NOT NULL
+UNION ALL
+SELECT transaction_id, leakage_type, severity, CAST(round(amount, 2) AS DECIMAL(10,2))
+FROM discount"""
+
+CUSTOM_RULES_SQL = """
+WITH active AS (SELECT * FROM pricing_rules WHERE is_active = TRUE),
+exact_rule AS (SELECT category, product_type, min(id) AS rule_id FROM active GROUP BY 1, 2),
+fallback_rule AS (SELECT category, min(id) AS rule_id FROM active GROUP BY 1),
+priced AS (
+  SELECT t.*, r.base_take_rate, r.minimum_price, r.maximum_price,
+         t.gross_amount * r.base_take_rate * 0.01 AS expected,
+         t.gross_amount * r.base_take_rate * 0.01 - t.commission_amount AS gap
+  FROM txn_ledger t
+  LEFT JOIN exact_rule e ON e.category = t.category AND e.product_type = t.product_type
+  LEFT JOIN fallback_rule f ON f.category = t.category
+  JOIN active r ON r.id = coalesce(e.rule_id, f.rule_id)
+)
+SELECT id AS transaction_id,
+  CASE WHEN commission_amount = 0 THEN 'missing_commission'
+       WHEN coalesce(commission_rate, 0) < base_take_rate THEN 'wrong_rate'
+       WHEN gross_amount < minimum_price THEN 'underpriced'
+       WHEN gross_amount > maximum_price THEN 'above_maximum_price'
+       WHEN commission_rate IS NULL THEN 'missing_rate'
+       ELSE 'unknown' END AS leakage_type,
+  CASE WHEN commission_amount = 0 THEN 'critical'
+       WHEN coalesce(commission_rate, 0) < base_take_rate
+         THEN CASE WHEN gap > 50 THEN 'high' ELSE 'medium' END
+       WHEN gross_amount < minimum_price THEN 'medium'
+       WHEN gross_amount > maximum_price THEN 'high'
+       WHEN commission_rate IS NULL THEN 'medium'
+       ELSE 'low' END AS severity,
+  CAST(round(gap, 2) AS DECIMAL(10,2)) AS leakage_amount,
+  CAST(round(expected, 2) AS DECIMAL(10,2)) AS expected_amount,
+  CAST(commission_amount AS DECIMAL(10,2)) AS actual_amount
+FROM priced WHERE gap > 0.01"""

@@ -17,6 +17,8 @@ CASES = [
     (v.grade_severity, v.GRADE_SEVERITY_SQL),
     (v.running_discount_uses, v.RUNNING_DISCOUNT_USES_SQL),
     (v.revalidation_diff, v.REVALIDATION_DIFF_SQL),
+    (v.documented_policy_findings, v.DOCUMENTED_POLICY_FINDINGS_SQL),
+    (v.custom_rules, v.CUSTOM_RULES_SQL),
 ]
 
 
