@@ -18,6 +18,7 @@ import hashlib
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from leakwatch.operators import intake as itk
 from leakwatch.operators.outbox import alert_outbox
 from leakwatch.policy import CODED, Policy
 from leakwatch.session import work_path
-from leakwatch.sources.sinks import ensure_table, overwrite_partitions, read_table_at
+from leakwatch.sources.sinks import overwrite_partitions, read_table_at
 from leakwatch.sources.tables import read_table, table_path
 from leakwatch.sources.webhooks import transaction_objects
 
@@ -94,14 +95,18 @@ class StreamOutputs:
         self.folder = folder
         self.tables = {"accepted": ACCEPTED, "rejects": REJECTS, "findings": FINDINGS,
                        "alerts": ALERTS, "daily": DAILY, "deliveries": DELIVERIES}
-        for name, schema in self.tables.items():
-            ensure_table(spark, self.path(name), schema, ["batch_id"])
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, name)
 
     def read(self, name: str) -> DataFrame:
-        return read_table_at(self.spark, self.path(name), self.tables[name])
+        """The table, or an empty frame of its schema before its first write."""
+        try:
+            return read_table_at(self.spark, self.path(name), self.tables[name])
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            return self.spark.createDataFrame([], self.tables[name])
 
     def before(self, name: str, batch_id: int) -> DataFrame:
         return self.read(name).where(F.col("batch_id") < F.lit(batch_id))
@@ -155,7 +160,9 @@ class FindingsStream:
             .drop("discount_code").withColumn("source", F.lit("discount"))
         stored = fnd.as_stored_findings(commission.unionByName(discount), extra=("source",))
         self.out.write("findings", stored, batch_id)
-        self.out.write("alerts", alert_outbox(fnd.as_stored_findings(commission)), batch_id)
+        written = self.out.read("findings").where(F.col("batch_id") == F.lit(batch_id))
+        self.out.write("alerts", alert_outbox(written.where(F.col("source") == "commission")),
+                       batch_id)
         self._restate_days(new, batch_id)
 
     def _restate_days(self, new: DataFrame, batch_id: int) -> None:
