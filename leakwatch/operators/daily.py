@@ -9,12 +9,15 @@ a day without rows still gets a zero row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakwatch.functions.money import dec, ratio_percent
 from leakwatch.functions.timeutil import utc_date
+from leakwatch.session import work_path
 
 DAILY = T.DecimalType(18, 2)
 TYPE_ENTRY = T.StructType([T.StructField("count", T.LongType()),
@@ -37,6 +40,22 @@ def date_spine(transactions: DataFrame, findings: DataFrame) -> DataFrame:
         F.explode(F.sequence("lo", "hi")).alias("report_date"))
 
 
+def _materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back."""
+    path = work_path(df.sparkSession, "rollups", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _spine_of(*per_day: DataFrame) -> DataFrame:
+    days = per_day[0].select("report_date")
+    for more in per_day[1:]:
+        days = days.unionByName(more.select("report_date"))
+    bounds = days.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))
+    return bounds.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi")).alias("report_date"))
+
+
 def daily_totals(transactions: DataFrame) -> DataFrame:
     t = transactions.withColumn("report_date", utc_date(F.col("created_at")))
     return (t.where(F.col("report_date").isNotNull()).groupBy("report_date")
@@ -101,18 +120,94 @@ def daily_top_sellers(transactions: DataFrame, k: int = 5) -> DataFrame:
                     .alias("top_sellers")))
 
 
+# grouping_id() of each grouping set, columns (report_date, seller_id, category)
+# and (report_date, kind); a bit is set for each column aggregated away.
+_PER_DAY, _PER_SELLER, _PER_CATEGORY = 3, 1, 2
+_FINDINGS_PER_DAY, _FINDINGS_PER_KIND = 1, 0
+
+
+def ledger_rollup(transactions: DataFrame) -> DataFrame:
+    """Per day, per (day, seller) and per (day, category) in one scan.
+
+    Grouping sets expand each row three ways before a single partial
+    aggregation and shuffle; all ledger aggregates of the summary read it.
+    """
+    leaking = F.col("has_leakage") == F.lit(True)
+    t = (transactions.withColumn("report_date", utc_date(F.col("created_at")))
+         .where(F.col("report_date").isNotNull()))
+    return (t.groupingSets([["report_date"], ["report_date", "seller_id"],
+                            ["report_date", "category"]],
+                           "report_date", "seller_id", "category")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(leaking).alias("k"),
+                 F.sum(_amount()).cast(DAILY).alias("amt"),
+                 F.sum(F.when(leaking, _amount())).cast(DAILY).alias("leak_amt"),
+                 F.grouping_id().alias("gid")))
+
+
+def findings_rollup(findings: DataFrame) -> DataFrame:
+    """Per day and per (day, finding type) in one scan, with severity counts."""
+    kind = F.when(F.coalesce(F.col("leakage_type"), F.lit("")) == "", F.lit("unknown")) \
+        .otherwise(F.col("leakage_type"))
+    f = (findings.withColumn("report_date", utc_date(F.col("created_at")))
+         .where(F.col("report_date").isNotNull()).withColumn("kind", kind))
+    return (f.groupingSets([["report_date"], ["report_date", "kind"]], "report_date", "kind")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(_amount()).cast(DAILY).alias("amt"),
+                 *[F.count_if(F.col("severity") == sev).alias(f"{sev}_findings")
+                   for sev in ["critical", "high", "medium", "low"]],
+                 F.grouping_id().alias("gid")))
+
+
 def daily_summary(transactions: DataFrame, findings: DataFrame,
                   spine: DataFrame | None = None, top_k: int = 5) -> DataFrame:
-    """One summary row per date of ``spine`` (default: the whole data range)."""
+    """One summary row per date of ``spine`` (default: the whole data range).
+
+    The ledger and the findings are each scanned once: their rollups (one
+    row per day, per day and seller, per day and category or type; small
+    next to the tables) are written once to the shared checkpoint folder, and
+    every piece below, the date spine included, reads those. Without the
+    checkpoint, column pruning gives each piece its own copy of the rollup
+    and the tables are scanned once per piece.
+    """
+    ledger = _materialize(ledger_rollup(transactions), "ledger")
+    found = _materialize(findings_rollup(findings), "findings")
     if spine is None:
-        spine = date_spine(transactions, findings)
-    leaking = _leaking(transactions)
-    parts = [daily_totals(transactions), daily_severity_counts(findings),
-             _top_by_amount(leaking, "category", "top_leakage_category"),
-             _top_by_amount(leaking, "seller_id", "top_leakage_seller"),
-             daily_leakage_by_type(findings), daily_top_sellers(transactions, top_k)]
+        spine = _spine_of(ledger.where(F.col("gid") == _PER_DAY),
+                          found.where(F.col("gid") == _FINDINGS_PER_DAY))
+    totals = ledger.where(F.col("gid") == _PER_DAY).select(
+        "report_date", F.col("n").alias("total_transactions"),
+        F.col("k").alias("transactions_with_leakage"),
+        F.col("amt").alias("total_leakage_amount"))
+    sellers = ledger.where((F.col("gid") == _PER_SELLER) & (F.col("k") > 0))
+    categories = ledger.where((F.col("gid") == _PER_CATEGORY) & (F.col("k") > 0))
+    top_category = categories.groupBy("report_date").agg(
+        F.min_by(F.col("category"), F.struct(-F.col("leak_amt"), F.col("category")))
+        .alias("top_leakage_category"))
+    top_seller = sellers.groupBy("report_date").agg(
+        F.min_by(F.col("seller_id"), F.struct(-F.col("leak_amt"), F.col("seller_id")))
+        .alias("top_leakage_seller"))
+    rank = Window.partitionBy("report_date").orderBy(F.col("leak_amt").desc(),
+                                                     F.col("seller_id").asc())
+    top_sellers = (sellers.withColumn("_r", F.row_number().over(rank))
+                   .where(F.col("_r") <= top_k)
+                   .groupBy("report_date")
+                   .agg(F.sort_array(F.collect_list(F.struct(
+                       "_r", "seller_id", F.col("k").alias("count"),
+                       F.col("leak_amt").alias("amount")))).alias("_top"))
+                   .select("report_date", F.transform("_top", lambda e: F.struct(
+                       e["seller_id"].alias("seller_id"), e["count"].alias("count"),
+                       e["amount"].alias("amount"))).cast(T.ArrayType(SELLER_ENTRY))
+                       .alias("top_sellers")))
+    severity = found.where(F.col("gid") == _FINDINGS_PER_DAY).select(
+        "report_date", F.col("n").alias("total_findings"),
+        *[f"{sev}_findings" for sev in ["critical", "high", "medium", "low"]])
+    by_type = (found.where(F.col("gid") == _FINDINGS_PER_KIND).groupBy("report_date")
+               .agg(F.map_from_entries(F.collect_list(F.struct(
+                   F.col("kind"), F.struct(F.col("n").alias("count"),
+                                           F.col("amt").alias("amount")))))
+                    .alias("leakage_by_type")))
     out = spine
-    for part in parts:
+    for part in [totals, severity, top_category, top_seller, by_type, top_sellers]:
         out = out.join(part, "report_date", "left")
     zero = F.lit(0).cast("bigint")
     total = F.coalesce(F.col("total_transactions"), zero)
