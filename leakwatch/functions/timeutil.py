@@ -15,7 +15,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _to_datetime(value: str | datetime | date) -> datetime:
+def as_datetime(value: str | datetime | date) -> datetime:
     if isinstance(value, datetime):
         return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
     if isinstance(value, date):
@@ -26,7 +26,7 @@ def _to_datetime(value: str | datetime | date) -> datetime:
 
 
 def epoch_micros(value: str | datetime | date) -> int:
-    moment = _to_datetime(value)
+    moment = as_datetime(value)
     delta = moment - datetime(1970, 1, 1, tzinfo=timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
@@ -37,7 +37,7 @@ def utc_ts(value: str | datetime | date) -> Column:
 
 
 def utc_date_literal(value: str | datetime | date) -> Column:
-    moment = _to_datetime(value)
+    moment = as_datetime(value)
     return F.lit(moment.date())
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leakwatch.functions.money import dec
 from leakwatch.functions.ordering import global_rank
 from leakwatch.policy import CODED, Policy
 from leakwatch.schemas import STATUSES

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from leakwatch.functions.money import dec, money_text, ratio_percent
 from leakwatch.functions.sizing import bounded_broadcast
 from leakwatch.functions.text import like_any
-from leakwatch.functions.timeutil import (_to_datetime, hours_between, seconds_between,
+from leakwatch.functions.timeutil import (as_datetime, hours_between, seconds_between,
                                           utc_date, utc_hour, utc_ts)
 from leakwatch.schemas import SEVERITIES, STATUSES
 from leakwatch.sources.tables import Store, scan_table
@@ -38,7 +38,7 @@ def _order_by_list(col: Column, values: list[str]) -> Column:
 
 
 def _date_minus(as_of: str, days: int):
-    return (_to_datetime(as_of) - timedelta(days=days)).date()
+    return (as_datetime(as_of) - timedelta(days=days)).date()
 
 
 def active_high_value_findings(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +137,7 @@ def leakage_by_category(spark: SparkSession, root: str) -> DataFrame:
 def recent_transactions(spark: SparkSession, root: str, as_of: str = LEDGER_END) -> DataFrame:
     """The twenty newest transactions of the last 24 hours before ``as_of``."""
     s = Store(spark, root)
-    since = _to_datetime(as_of) - timedelta(hours=24)
+    since = as_datetime(as_of) - timedelta(hours=24)
     return (s.txn_ledger.where(F.col("created_at") >= utc_ts(since))
             .select("id", "seller_id", "category", "gross_amount", "commission_amount",
                     "has_leakage", "created_at")
@@ -261,7 +261,7 @@ def hourly_processing(spark: SparkSession, root: str,
                       as_of: str = LEDGER_LAST_SECOND) -> DataFrame:
     """Today's processed transactions per UTC hour, newest hour first."""
     s = Store(spark, root)
-    start = _to_datetime(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
+    start = as_datetime(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
     latency = seconds_between(F.col("processed_at"), F.col("created_at"))
     return (s.txn_ledger
             .where((F.col("created_at") >= utc_ts(start)) & F.col("processed_at").isNotNull())
@@ -313,7 +313,7 @@ def flagged_without_findings(spark: SparkSession, root: str) -> DataFrame:
 def inactive_rules_in_use(spark: SparkSession, root: str, as_of: str = LEDGER_END) -> DataFrame:
     """Inactive pricing rules still matched exactly by last week's transactions."""
     s = Store(spark, root)
-    since = _to_datetime(as_of) - timedelta(days=7)
+    since = as_datetime(as_of) - timedelta(days=7)
     inactive = bounded_broadcast(
         s.pricing_rules.where(F.col("is_active") == F.lit(False))
         .select("category", "product_type", "is_active"))
@@ -392,7 +392,7 @@ def ledger_overview(spark: SparkSession, root: str, as_of: str = LEDGER_END,
                     id_prefix: str = "") -> DataFrame:
     """One row of rule, transaction and finding counts for a state check."""
     s = Store(spark, root)
-    since = _to_datetime(as_of) - timedelta(days=1)
+    since = as_datetime(as_of) - timedelta(days=1)
     t = s.txn_ledger.where(F.col("id").startswith(id_prefix)) if id_prefix else s.txn_ledger
     f = (s.leakage_findings.where(F.col("transaction_id").startswith(id_prefix))
          if id_prefix else s.leakage_findings)

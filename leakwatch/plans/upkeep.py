@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakwatch.functions.timeutil import _to_datetime, utc_ts
+from leakwatch.functions.timeutil import as_datetime, utc_ts
 from leakwatch.operators import maintenance as mnt
 from leakwatch.operators import quality as q
 from leakwatch.schemas import KEYS
@@ -86,7 +86,7 @@ def apply_retention(spark: SparkSession, root: str, as_of: str = PERIOD_END,
                     days: int = 90) -> DataFrame:
     """Rows a 90-day retention run archives: closed findings and summaries."""
     s = Store(spark, root)
-    cutoff = _to_datetime(as_of) - timedelta(days=days)
+    cutoff = as_datetime(as_of) - timedelta(days=days)
     _, old_findings, _, old_days = mnt.apply_retention(
         s.leakage_findings, s.daily_leakage_summary, utc_ts(cutoff), F.lit(cutoff.date()))
     return (old_findings.select(F.lit("finding").alias("kind"), F.col("id").alias("row_key"))

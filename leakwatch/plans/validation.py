@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leakwatch.functions.money import dec
 from leakwatch.functions.timeutil import utc_ts
 from leakwatch.operators import commission as com
 from leakwatch.operators import discounts as dsc

@@ -22,6 +22,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster (a ledger of many terabytes, hundreds
+# of executors). Shuffles start wide and AQE coalesces them to the advisory
+# size; broadcasts stay behind the row-count checks of ``bounded_broadcast``.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "leakwatch",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
