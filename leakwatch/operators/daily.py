@@ -101,6 +101,14 @@ def _top_by_amount(leaking: DataFrame, key: str, alias: str) -> DataFrame:
             .agg(F.min_by(F.col(key), F.struct(-F.col("_amt"), F.col(key))).alias(alias)))
 
 
+def daily_top_category_and_seller(transactions: DataFrame) -> DataFrame:
+    """Per date, the category and the seller with the largest leaked amount
+    among leaking transactions, ties to the smaller name."""
+    leaking = _leaking(transactions)
+    return (_top_by_amount(leaking, "category", "top_leakage_category")
+            .join(_top_by_amount(leaking, "seller_id", "top_leakage_seller"), "report_date"))
+
+
 def daily_top_sellers(transactions: DataFrame, k: int = 5) -> DataFrame:
     """Per date, up to ``k`` sellers by leaked amount (ties by seller_id),
     each with its leaking count. Only ``k`` rows per date are ever collected."""
@@ -232,6 +240,11 @@ def daily_summary(transactions: DataFrame, findings: DataFrame,
 
 
 def day_slice(df: DataFrame, day_start: Column, ts_col: str = "created_at") -> DataFrame:
-    """Rows of one UTC day, half-open ``[start, start + 1 day)``."""
-    return df.where((F.col(ts_col) >= day_start)
-                    & (F.col(ts_col) < day_start + F.expr("INTERVAL 1 DAY")))
+    """Rows of one UTC day, half-open ``[start, start + 1 day)``, with the
+    day as ``report_date`` and its long form (``Sunday, March 31, 2024``) as
+    ``display_date``. The range filter reaches the Parquet scan."""
+    return (df.where((F.col(ts_col) >= day_start)
+                     & (F.col(ts_col) < day_start + F.expr("INTERVAL 1 DAY")))
+            .withColumn("report_date", utc_date(day_start))
+            .withColumn("display_date", F.date_format(utc_date(day_start),
+                                                      "EEEE, MMMM d, yyyy")))

@@ -200,3 +200,23 @@ def test_constraint_quarantine(spark):
     assert [r.id for r in valid.collect()] == ["ok"]
     [bad] = rejected.collect()
     assert set(bad.violations) == {"commission_rate_out_of_range", "unbalanced"}
+
+
+def test_use_limit_per_redemption(spark, rules):
+    # Made-up redemptions of MAXED-like code with limit 10 and 8 stored uses.
+    pricing, discounts = rules
+    t0 = AS_OF
+    txns = spark.createDataFrame(
+        [(f"r{i}", "s", "b", "photography", "service", D("100"), D("13.50"), D("15"),
+          D("76.50"), "LIMIT", False, False, D("0"), t0 + timedelta(minutes=i), None)
+         for i in range(4)], TRANSACTIONS)
+    limited = spark.createDataFrame(
+        [(50, "LIMIT", "fixed_amount", D("10"), D("0"), 10, 8, t0 - timedelta(days=1), None,
+          True, t0)], DISCOUNT_RULES)
+    uses = dsc.running_discount_uses(txns, limited)
+    assert sorted((r.transaction_id, r.uses_before, r.exceeded) for r in uses.collect()) == [
+        ("r0", 8, False), ("r1", 9, False), ("r2", 10, True), ("r3", 11, True)]
+    checked = dsc.check_discounts(dsc.ledger_discount_requests(txns), limited, CODED, uses)
+    flagged = {r.transaction_id for r in dsc.discount_findings(checked).collect()
+               if r.leakage_type == "exceeded_uses"}
+    assert flagged == {"r2", "r3"}
