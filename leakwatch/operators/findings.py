@@ -7,12 +7,19 @@ the same id and an append can skip what is already stored.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from leakwatch.operators.commission import CustomRule, commission_findings
+from leakwatch.functions.money import cents
+from leakwatch.functions.sizing import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from leakwatch.operators.commission import (CustomRule, commission_evidence,
+                                            commission_findings, score_transactions)
 from leakwatch.operators.discounts import (check_discounts, discount_findings,
-                                           ledger_discount_requests)
+                                           discount_issues, ledger_discount_requests)
+from leakwatch.operators.rules import discount_rule_lookup
 from leakwatch.policy import CODED, Policy
 
 FINDING_COLUMNS = ["id", "transaction_id", "leakage_type", "severity", "leakage_amount",
@@ -28,12 +35,22 @@ def finding_id(transaction_id: Column, leakage_type: Column) -> Column:
 
 def all_findings(transactions: DataFrame, pricing_rules: DataFrame,
                  discount_rules: DataFrame, policy: Policy = CODED,
-                 custom_rules: tuple[CustomRule, ...] = ()) -> DataFrame:
+                 custom_rules: tuple[CustomRule, ...] = (),
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Commission and discount findings of the same transactions in one set.
 
     The two validators emit disjoint leakage types; ``source`` tells them
     apart. Discount findings carry 0 as expected and actual amounts.
+
+    When the per-code discount lookup is proven small, both validators run
+    in one pass over the ledger: each row's commission finding (zero or one)
+    and discount issues are concatenated and exploded once. Otherwise the
+    discount side is its own branch, so that only coded rows are shuffled.
     """
+    lookup = discount_rule_lookup(discount_rules)
+    if row_count_at_most(lookup, max_broadcast_rows):
+        return _all_findings_one_pass(transactions, pricing_rules, F.broadcast(lookup),
+                                      policy, custom_rules)
     commission = (commission_findings(transactions, pricing_rules, policy, custom_rules)
                   .withColumn("source", F.lit("commission")))
     discount = (discount_findings(check_discounts(ledger_discount_requests(transactions),
@@ -43,6 +60,42 @@ def all_findings(transactions: DataFrame, pricing_rules: DataFrame,
     return commission.unionByName(discount)
 
 
+def _all_findings_one_pass(transactions: DataFrame, pricing_rules: DataFrame,
+                           lookup: DataFrame, policy: Policy,
+                           custom_rules: tuple[CustomRule, ...]) -> DataFrame:
+    scored = score_transactions(transactions, pricing_rules, policy, custom_rules)
+    coded = (scored.withColumn("used_at", F.col("created_at"))
+             .join(lookup, F.col("discount_code") == F.col("_rule_code"), "left")
+             .drop("_rule_code"))
+    coded = discount_issues(coded, policy)
+    zero = F.lit(Decimal("0.00")).cast(T.DecimalType(10, 2))
+    commission = F.when(
+        F.col("leakage_type").isNotNull(),
+        F.array(F.struct(
+            F.col("leakage_type").alias("leakage_type"), F.col("severity").alias("severity"),
+            cents(F.col("leak")).alias("leakage_amount"),
+            cents(F.col("finding_expected")).alias("expected_amount"),
+            cents(F.col("finding_actual")).alias("actual_amount"),
+            F.col("description").alias("description"),
+            commission_evidence().alias("evidence"),
+            F.lit("commission").alias("source")))).otherwise(F.array())
+    code = F.col("discount_code")
+    discount = F.when(code.isNull(), F.array()).otherwise(F.transform("issues", lambda i: F.struct(
+        i["type"].alias("leakage_type"), i["severity"].alias("severity"),
+        i["leakage_amount"].alias("leakage_amount"), zero.alias("expected_amount"),
+        zero.alias("actual_amount"), i["description"].alias("description"),
+        F.to_json(F.struct(code.alias("discount_code"), i.alias("issue")),
+                  {"ignoreNullFields": "false"}).alias("evidence"),
+        F.lit("discount").alias("source"))))
+    found = coded.select(F.col("id").alias("transaction_id"), "created_at",
+                         F.explode(F.concat(commission, discount)).alias("f"))
+    return found.select(
+        "transaction_id", "f.leakage_type", "f.severity", "f.leakage_amount",
+        "f.expected_amount", "f.actual_amount",
+        F.lit("detected").alias("status"), "f.description", "f.evidence", "created_at",
+        "f.source")
+
+
 def as_stored_findings(findings: DataFrame, created_at: Column | None = None,
                        extra: tuple[str, ...] = ()) -> DataFrame:
     """Shape new findings as rows of the findings table (status ``detected``),
