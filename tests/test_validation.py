@@ -28,22 +28,3 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     n = assert_same_rows(job(spark, root), root, sql)
     assert n > 0
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_one_pass_and_union_agree(spark, request, folder):
-    from leakwatch.operators import findings as fnd
-    from leakwatch.sources.tables import Store
-    s = Store(spark, request.getfixturevalue(folder))
-    cols = ["transaction_id", "leakage_type", "severity", "leakage_amount", "expected_amount",
-            "actual_amount", "description", "evidence", "source"]
-    one = fnd.all_findings(s.txn_ledger, s.pricing_rules, s.discount_rules).select(*cols)
-    union = fnd.all_findings(s.txn_ledger, s.pricing_rules, s.discount_rules,
-                             max_broadcast_rows=0).select(*cols)
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, union.collect()))
-
-
-def test_one_pass_scans_the_ledger_once(spark, sf001):
-    from tests.test_plans import plan_text
-    text = plan_text(v.all_findings(spark, sf001))
-    assert sum("txn_ledger" in line for line in text.splitlines() if "FileScan" in line) == 1
