@@ -22,7 +22,7 @@ from leakwatch.functions.timeutil import (as_datetime, hours_between, seconds_be
 from leakwatch.schemas import SEVERITIES, STATUSES
 from leakwatch.sources.tables import Store, scan_table
 
-# Reference times of the sample data: the end of the webhook period, and the
+# Default times of the sample data: the end of the webhook period, and the
 # end of the ledger period for reports about "today" and "recent" rows.
 PERIOD_END = "2024-04-01 00:00:00"
 LEDGER_END = "2024-03-25 00:00:00"

@@ -271,3 +271,27 @@ def daily_totals_result(out: StreamOutputs) -> DataFrame:
 def dedup_result(out: StreamOutputs) -> DataFrame:
     return _latest(out.read("deliveries"), ["id"]).select(
         "id", "payload_id", "received_at", "deliveries")
+
+
+def windowed_daily_totals(accepted: DataFrame, late_horizon: str = "30 days") -> DataFrame:
+    """Per-UTC-day totals over a stream of accepted, validated transactions.
+
+    A one-day tumbling window on created_at with a watermark: a day's row is
+    re-emitted (update mode) whenever late transactions change it, and the
+    day's state is dropped once the watermark passes ``late_horizon`` beyond
+    its end. Suited to a feed that is already free of redeliveries; for the
+    raw webhook log use ``FindingsStream``, whose per-batch restatement also
+    deduplicates against the ledger.
+    """
+    leaking = F.col("has_leakage") == F.lit(True)
+    return (accepted.withWatermark("created_at", late_horizon)
+            .groupBy(F.window("created_at", "1 day"))
+            .agg(F.count(F.lit(1)).alias("total_transactions"),
+                 F.count_if(leaking).alias("transactions_with_leakage"),
+                 F.coalesce(F.sum(F.when(leaking, F.col("leakage_amount"))),
+                            F.lit(0).cast(T.DecimalType(18, 2)))
+                 .cast(T.DecimalType(18, 2)).alias("total_leakage_amount"))
+            .select(F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"),
+                    "total_transactions", "transactions_with_leakage",
+                    "total_leakage_amount"))

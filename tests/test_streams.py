@@ -105,3 +105,21 @@ def test_dedup_stream_matches_brute_force(spark, sf001, split_source, tmp_path):
                 first[tid] = key
     got = {r.id: (r.payload_id, r.deliveries) for r in ws.dedup_result(out).collect()}
     assert got == {t: (first[t][1], count[t]) for t in first}
+
+
+def test_windowed_daily_totals_match_restated_totals(spark, sf001, tmp_path):
+    out = ws.run_findings_stream(spark, sf001, folder=str(tmp_path / "run"))
+    source = spark.readStream.schema(ws.ACCEPTED).parquet(out.path("accepted"))
+    query = (ws.windowed_daily_totals(source).writeStream.outputMode("update")
+             .format("memory").queryName("windowed_totals")
+             .option("checkpointLocation", str(tmp_path / "ck"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    latest = spark.sql("SELECT * FROM windowed_totals")
+    got = _rows(latest.groupBy("window_start").agg(
+        F.max("total_transactions"), F.max("transactions_with_leakage"),
+        F.max("total_leakage_amount")))
+    want = _rows(ws.daily_totals_result(out).select(
+        "window_start", "total_transactions", "transactions_with_leakage",
+        "total_leakage_amount"))
+    assert got == want
