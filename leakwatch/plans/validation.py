@@ -134,7 +134,7 @@ def revalidation_diff(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB reference SQL ---------------------------------------------------------
 
 # CTEs: the commission finding of every leaking priced ledger transaction.
-_COMMISSION_CTES = """
+COMMISSION_FINDINGS_CTES = """
 active AS (SELECT * FROM pricing_rules WHERE is_active = TRUE),
 exact_rule AS (SELECT category, product_type, min(id) AS rule_id FROM active GROUP BY 1, 2),
 fallback_rule AS (SELECT category, min(id) AS rule_id FROM active GROUP BY 1),
@@ -167,7 +167,7 @@ commission AS (
 """
 
 # CTEs: every discount issue of every coded ledger transaction.
-_DISCOUNT_CTES = """
+DISCOUNT_ISSUES_CTES = """
 code_rule AS (
   SELECT d.* FROM discount_rules d
   JOIN (SELECT code, min(id) AS id FROM discount_rules WHERE is_active = TRUE GROUP BY 1) m
@@ -209,9 +209,9 @@ discount AS (
 )
 """
 
-COMMISSION_VALIDATION_SQL = "WITH " + _COMMISSION_CTES + "SELECT * FROM commission"
+COMMISSION_VALIDATION_SQL = "WITH " + COMMISSION_FINDINGS_CTES + "SELECT * FROM commission"
 
-COMMISSION_LOSS_BY_TYPE_SQL = "WITH " + _COMMISSION_CTES + """
+COMMISSION_LOSS_BY_TYPE_SQL = "WITH " + COMMISSION_FINDINGS_CTES + """
 SELECT leakage_type, severity, count(*) AS finding_count,
        CAST(sum(leakage_amount) AS DECIMAL(20,2)) AS total_leakage
 FROM commission GROUP BY 1, 2"""
@@ -237,9 +237,9 @@ SELECT id,
   TIMESTAMPTZ '2024-04-01 00:00:00+00' AS processed_at
 FROM scored"""
 
-DISCOUNT_VALIDATION_SQL = "WITH " + _DISCOUNT_CTES + "SELECT * FROM discount"
+DISCOUNT_VALIDATION_SQL = "WITH " + DISCOUNT_ISSUES_CTES + "SELECT * FROM discount"
 
-ALL_FINDINGS_SQL = "WITH " + _COMMISSION_CTES + "," + _DISCOUNT_CTES + """
+ALL_FINDINGS_SQL = "WITH " + COMMISSION_FINDINGS_CTES + "," + DISCOUNT_ISSUES_CTES + """
 SELECT transaction_id, leakage_type, severity, leakage_amount, expected_amount,
        actual_amount, 'commission' AS source FROM commission
 UNION ALL
@@ -278,7 +278,7 @@ SELECT transaction_id, discount_code, CAST(uses_before AS BIGINT) AS uses_before
        (max_uses IS NOT NULL AND uses_before >= max_uses) AS exceeded
 FROM ranked"""
 
-REVALIDATION_DIFF_SQL = "WITH " + _COMMISSION_CTES + "," + _DISCOUNT_CTES + """,
+REVALIDATION_DIFF_SQL = "WITH " + COMMISSION_FINDINGS_CTES + "," + DISCOUNT_ISSUES_CTES + """,
 computed AS (
   SELECT transaction_id, leakage_type, severity, leakage_amount FROM commission
   UNION ALL
