@@ -59,6 +59,7 @@ DAILY = T.StructType([T.StructField("window_start", T.TimestampType()),
                       T.StructField("total_transactions", T.LongType()),
                       T.StructField("transactions_with_leakage", T.LongType()),
                       T.StructField("total_leakage_amount", T.DecimalType(18, 2)), BATCH])
+ACCEPTED_IDS = T.StructType([T.StructField("id", T.StringType()), BATCH])
 DELIVERIES = T.StructType([T.StructField("id", T.StringType()),
                            T.StructField("payload_id", T.LongType()),
                            T.StructField("received_at", T.TimestampType()),
@@ -94,7 +95,8 @@ class StreamOutputs:
         self.spark = spark
         self.folder = folder
         self.tables = {"accepted": ACCEPTED, "rejects": REJECTS, "findings": FINDINGS,
-                       "alerts": ALERTS, "daily": DAILY, "deliveries": DELIVERIES}
+                       "alerts": ALERTS, "daily": DAILY, "deliveries": DELIVERIES,
+                       "accepted_ids": ACCEPTED_IDS}
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, name)
@@ -142,15 +144,20 @@ class FindingsStream:
         ledger = read_table(self.spark, self.root, "txn_ledger")
         pricing = read_table(self.spark, self.root, "pricing_rules")
         discount_rules = read_table(self.spark, self.root, "discount_rules")
-        earlier = self.out.before("accepted", batch_id).select("id")
-        # Not cached: a cached plan would keep the file listing of the
-        # accepted table from before this batch's own write.
-        checked = itk.intake(batch, ledger, earlier)
-        accepted = itk.ledger_rows(itk.accepted_transactions(checked))
-        scored = com.score_transactions(accepted, pricing, self.policy)
-        marked = com.mark_transactions(scored, F.current_timestamp())
-        self.out.write("accepted", marked, batch_id)
-        self.out.write("rejects", itk.intake_rejects(checked), batch_id)
+        earlier = self.out.before("accepted_ids", batch_id)
+        # The intake result is cached for the writes below. The ids it was
+        # checked against live in their own table, written last, after the
+        # cache is released: a write to a path that a cached plan reads makes
+        # Spark refresh that plan mid-batch.
+        checked = itk.intake(batch, ledger, earlier).persist()
+        try:
+            accepted = itk.ledger_rows(itk.accepted_transactions(checked))
+            scored = com.score_transactions(accepted, pricing, self.policy)
+            marked = com.mark_transactions(scored, F.current_timestamp())
+            self.out.write("accepted", marked, batch_id)
+            self.out.write("rejects", itk.intake_rejects(checked), batch_id)
+        finally:
+            checked.unpersist()
 
         new = self.out.read("accepted").where(F.col("batch_id") == F.lit(batch_id))
         commission = com.commission_findings(new, pricing, self.policy) \
@@ -164,6 +171,7 @@ class FindingsStream:
         self.out.write("alerts", alert_outbox(written.where(F.col("source") == "commission")),
                        batch_id)
         self._restate_days(new, batch_id)
+        self.out.write("accepted_ids", new.select("id"), batch_id)
 
     def _restate_days(self, new: DataFrame, batch_id: int) -> None:
         """Add this batch's transactions to the running per-day totals and
