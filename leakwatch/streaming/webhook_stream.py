@@ -224,11 +224,26 @@ class DedupStream:
             batch_id)
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Drain everything available, then stop (restartable from ``checkpoint``)."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def run_stream(stream: DataFrame, handler, checkpoint: str,
+               state_partitions: int | None = None) -> None:
+    """Drain everything available, then stop (restartable from ``checkpoint``).
+
+    A stateful stream keeps the partition count of its state from its first
+    start, taken from ``spark.sql.shuffle.partitions``. The copy-dedup state
+    is small, so it is sized to the cluster's parallelism rather than the
+    session's shuffle width; the session setting is restored afterwards.
+    """
+    spark = stream.sparkSession
+    if state_partitions is None:
+        state_partitions = max(1, spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (stream.writeStream.foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
