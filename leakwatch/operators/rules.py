@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakwatch.functions.sizing import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from leakwatch.functions.sizing import (DEFAULT_BROADCAST_ROWS, bounded_broadcast,
+                                       row_count_at_most)
 
 PRICING_RULE_FIELDS = ["id", "category", "product_type", "base_take_rate",
                        "minimum_price", "maximum_price"]
@@ -78,11 +79,35 @@ def discount_rule_lookup(discount_rules: DataFrame) -> DataFrame:
                  .alias("_lapsed_until")))
 
 
+# A code with at least this many redemptions is joined apart (see below).
+DEFAULT_HOT_KEY_ROWS = 5_000_000
+
+
 def attach_discount_rule(requests: DataFrame, discount_rules: DataFrame,
                          code_col: str = "discount_code",
-                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                         hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Add ``discount_rule`` (NULL when the code has no active rule) and
-    ``_lapsed_until``. Codes match exactly: case, spaces and Unicode matter."""
-    lookup = bounded_broadcast(discount_rule_lookup(discount_rules), max_broadcast_rows)
-    return (requests.join(lookup, F.col(code_col) == F.col("_rule_code"), "left")
-            .drop("_rule_code"))
+    ``_lapsed_until``. Codes match exactly: case, spaces and Unicode matter.
+
+    A lookup proven small is broadcast. Otherwise the join is split by key
+    heat: codes with at least ``hot_key_rows`` redemptions (found by a
+    partially aggregated count, so there are at most rows / hot_key_rows of
+    them) meet a broadcast of just their own rules, and only the remaining
+    rows are shuffled against the full lookup. A platform code holding a
+    third of all redemptions then never lands in one task.
+    """
+    lookup = discount_rule_lookup(discount_rules)
+    on = F.col(code_col) == F.col("_rule_code")
+    if row_count_at_most(lookup, max_broadcast_rows):
+        return requests.join(F.broadcast(lookup), on, "left").drop("_rule_code")
+    hot = (requests.where(F.col(code_col).isNotNull()).groupBy(F.col(code_col).alias("_hot"))
+           .count().where(F.col("count") >= hot_key_rows).select("_hot"))
+    hot_lookup = lookup.join(F.broadcast(hot), F.col("_rule_code") == F.col("_hot"),
+                             "left_semi")
+    is_hot = requests.join(F.broadcast(hot), F.col(code_col) == F.col("_hot"), "left")
+    hot_rows = (is_hot.where(F.col("_hot").isNotNull()).drop("_hot")
+                .join(F.broadcast(hot_lookup), on, "left"))
+    cold_rows = (is_hot.where(F.col("_hot").isNull()).drop("_hot")
+                 .join(lookup, on, "left"))
+    return hot_rows.unionByName(cold_rows).drop("_rule_code")

@@ -220,3 +220,17 @@ def test_use_limit_per_redemption(spark, rules):
     flagged = {r.transaction_id for r in dsc.discount_findings(checked).collect()
                if r.leakage_type == "exceeded_uses"}
     assert flagged == {"r2", "r3"}
+
+
+def test_hot_code_split_matches_broadcast(spark, sf001):
+    from leakwatch.operators.rules import attach_discount_rule
+    from leakwatch.sources.tables import Store
+    s = Store(spark, sf001)
+    requests = dsc.ledger_discount_requests(s.txn_ledger)
+    cols = ["transaction_id", "discount_rule", "_lapsed_until"]
+    broadcast = attach_discount_rule(requests, s.discount_rules).select(*cols)
+    split = attach_discount_rule(requests, s.discount_rules, max_broadcast_rows=0,
+                                 hot_key_rows=20).select(*cols)
+    assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, split.collect()))
+    hot = requests.groupBy("discount_code").count().where("count >= 20").count()
+    assert hot > 0
