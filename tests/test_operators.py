@@ -69,3 +69,11 @@ def test_global_rank_is_dense_and_ordered(spark):
         .repartition(7)
     ranked = global_rank(df, [F.col("k").desc()], "r").collect()
     assert sorted((r.r, r.k) for r in ranked) == [(i, 4999 - i) for i in range(5000)]
+
+
+def test_command_line_lists_every_job():
+    from leakwatch.__main__ import jobs
+    names = set(jobs())
+    assert {"commission_validation", "daily_report", "stream_findings", "end_to_end_run",
+            "transaction_intake", "financial_impact", "upsert_pricing_rules"} <= names
+    assert len(names) >= 68
