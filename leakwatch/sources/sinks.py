@@ -16,13 +16,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .partitionBy(*partition_cols).parquet(path))
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
-                 partition_cols: list[str]) -> None:
-    """Create an empty partitioned table at ``path`` unless one exists."""
-    spark.createDataFrame([], schema).write.mode("append") \
-        .partitionBy(*partition_cols).parquet(path)
-
-
 def read_table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
