@@ -123,3 +123,14 @@ def test_windowed_daily_totals_match_restated_totals(spark, sf001, tmp_path):
         "window_start", "total_transactions", "transactions_with_leakage",
         "total_leakage_amount"))
     assert got == want
+
+
+def test_stream_equals_batch_on_odd_rows(spark, odd, tmp_path):
+    out = ws.run_findings_stream(spark, odd, folder=str(tmp_path))
+    assert _rows(ws.findings_result(out)) == _rows(_batch_findings(spark, odd))
+    got = _rows(ws.daily_totals_result(out).select(
+        "window_start", "total_transactions", "transactions_with_leakage",
+        "total_leakage_amount"))
+    want = [(a, b, c, d if d is not None else Decimal("0.00"))
+            for a, b, c, d in _rows(_batch_daily(spark, odd))]
+    assert got == want
