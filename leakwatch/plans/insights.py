@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakwatch.functions.timeutil import utc_date
+from leakwatch.functions.sizing import bounded_broadcast
 from leakwatch.operators import discounts as dsc
+from leakwatch.operators import rules
 from leakwatch.policy import CODED
 from leakwatch.plans.validation import DISCOUNT_ISSUES_CTES
 from leakwatch.sources.tables import Store
@@ -50,6 +52,45 @@ def discount_code_leakage(spark: SparkSession, root: str) -> DataFrame:
                  F.sum(total).cast(TOTAL).alias("excess_discount")))
 
 
+def pricing_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per (category, product_type) of the ledger: how its transactions are
+    priced (``exact`` rule, category ``fallback`` or ``none``), the rule id
+    used, and how many transactions and how much gross that covers."""
+    s = Store(spark, root)
+    exact, fallback = rules.pricing_rule_lookups(s.pricing_rules)
+    t = s.txn_ledger.select("category", "product_type", "gross_amount")
+    per_key = (t.groupBy("category", "product_type")
+               .agg(F.count(F.lit(1)).alias("transactions"),
+                    F.sum("gross_amount").cast(TOTAL).alias("gross_amount")))
+    joined = (per_key
+              .join(bounded_broadcast(exact), (F.col("category") == F.col("_rule_category"))
+                    & (F.col("product_type") == F.col("_rule_product_type")), "left")
+              .join(bounded_broadcast(fallback),
+                    F.col("category") == F.col("_fallback_category"), "left"))
+    priced_by = (F.when(F.col("_exact_rule").isNotNull(), F.lit("exact"))
+                 .when(F.col("_fallback_rule").isNotNull(), F.lit("fallback"))
+                 .otherwise(F.lit("none")))
+    return joined.select(
+        "category", "product_type", priced_by.alias("priced_by"),
+        F.coalesce(F.col("_exact_rule.id"), F.col("_fallback_rule.id")).alias("rule_id"),
+        "transactions", "gross_amount")
+
+
+PRICING_RULE_COVERAGE_SQL = """
+WITH active AS (SELECT * FROM pricing_rules WHERE is_active = TRUE),
+exact_rule AS (SELECT category, product_type, min(id) AS rule_id FROM active GROUP BY 1, 2),
+fallback_rule AS (SELECT category, min(id) AS rule_id FROM active GROUP BY 1),
+per_key AS (SELECT category, product_type, count(*) AS transactions,
+                   CAST(sum(gross_amount) AS DECIMAL(20,2)) AS gross_amount
+            FROM txn_ledger GROUP BY 1, 2)
+SELECT k.category, k.product_type,
+       CASE WHEN e.rule_id IS NOT NULL THEN 'exact'
+            WHEN f.rule_id IS NOT NULL THEN 'fallback' ELSE 'none' END AS priced_by,
+       coalesce(e.rule_id, f.rule_id) AS rule_id, k.transactions, k.gross_amount
+FROM per_key k
+LEFT JOIN exact_rule e ON e.category = k.category AND e.product_type = k.product_type
+LEFT JOIN fallback_rule f ON f.category = k.category"""
+
 WEEKLY_SELLER_LEAKAGE_SQL = """
 WITH t AS (SELECT seller_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS d, leakage_amount
            FROM txn_ledger WHERE has_leakage = TRUE)

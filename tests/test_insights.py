@@ -8,7 +8,8 @@ from leakwatch.plans import insights
 from tests.oracle import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["weekly_seller_leakage", "discount_code_leakage"])
+@pytest.mark.parametrize("name", ["weekly_seller_leakage", "discount_code_leakage",
+                                  "pricing_rule_coverage"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
