@@ -77,3 +77,16 @@ def test_command_line_lists_every_job():
     assert {"commission_validation", "daily_report", "stream_findings", "end_to_end_run",
             "transaction_intake", "financial_impact", "upsert_pricing_rules"} <= names
     assert len(names) >= 68
+
+
+def test_scan_reads_json_and_csv_copies(spark, sf001, tmp_path):
+    from leakwatch.sources.tables import read_table, scan_table
+    rules = read_table(spark, sf001, "discount_rules")
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    rules.write.option("timestampFormat", micros).json(str(tmp_path / "discount_rules.json"))
+    rules.write.option("header", "true").option("timestampFormat", micros) \
+        .csv(str(tmp_path / "discount_rules.csv"))
+    want = sorted(map(tuple, rules.where("is_active").orderBy("id").collect()))
+    for fmt in ("json", "csv"):
+        got = scan_table(spark, str(tmp_path), "discount_rules", where="is_active", fmt=fmt)
+        assert sorted(map(tuple, got.collect())) == want, fmt
