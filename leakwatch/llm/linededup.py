@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leakwatch.llm.scratch import shuffle_files_removed
+
 # Counts of words are kept by the hash of the word, in so many counters.
 _COUNTERS = 1 << 18
 _TOKEN_BITS = 50
@@ -23,19 +25,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+_GAPS = np.isin(np.arange(256), [32, *range(9, 14)])
+_CODES = np.where(_GAPS, np.uint64(0), _mix(np.arange(1, 257, dtype=np.uint64)))
+
+
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash and the first byte's place of every word in ``data`` (bytes)."""
-    gap = (data == 32) | ((data >= 9) & (data <= 13))
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], gap, [True]]).view(np.int8)))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], _GAPS[data], [True]]).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.uint64), starts
     # Each byte is weighted by its place in its word; longer words wrap around.
-    begun = np.zeros(len(data), np.int64)
-    begun[starts] = starts
-    place = np.arange(len(data)) - np.maximum.accumulate(begun)
-    weighted = _mix(data.astype(np.uint64) + np.uint64(1)) * _POWERS[place & (len(_POWERS) - 1)]
-    weighted[gap] = 0
+    bounds = np.append(starts, len(data))
+    bounds[0] = 0
+    place = np.arange(len(data), dtype=np.int32) - np.repeat(bounds[:-1].astype(np.int32), np.diff(bounds))
+    weighted = _CODES[data] * _POWERS[place & (len(_POWERS) - 1)]
     return _mix(np.add.reduceat(weighted, starts) + (ends - starts).astype(np.uint64)), starts
 
 
@@ -170,51 +174,66 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
     return postings.mapInArrow(matched, "doc_id long, line int, early_doc long, early_line int, more boolean")
 
 
-def _lines_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The word sets of the ``wanted`` lines (doc_id, line), and of a few more.
+def _bit(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_BITS)).cast("int")
+
 
-    The wanted lines are marked in a bitmap of fixed size, which tasks hold
-    while they read the texts once more. A fuller bitmap lets more lines
-    through, never fewer.
+def _marked_only(rows: DataFrame, bits: Column, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` of which any of ``bits`` (an array) is a ``bit`` of ``wanted``.
+
+    The wanted bits are set in a bitmap of fixed size, which each task holds,
+    so nothing is shuffled. Different keys may share a bit: a fuller bitmap
+    lets more rows through, never fewer.
     """
-    bit = F.pmod(F.xxhash64("doc_id", "line"), F.lit(_BITMAP_BITS))
-    marked = wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("at")) \
-        .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).toArrow()
+    marked = wanted.groupBy(F.shiftright("bit", 5).alias("at")) \
+        .agg(F.expr("bit_or(shiftleft(1L, bit % 32))").alias("bits")).toArrow()
     bitmap = np.zeros(_BITMAP_BITS // 32, np.int64)
     bitmap[marked.column("at").to_numpy()] = marked.column("bits").to_numpy()
-    held = docs.sparkSession.sparkContext.broadcast(np.packbits(
-        (bitmap[:, None] >> np.arange(32)) & 1, bitorder="little"))
+    held = rows.sparkSession.sparkContext.broadcast(bitmap.astype(np.uint32).view(np.uint8))
 
     def passed(batches):
         for batch in batches:
-            keep = batch.column("bit").to_numpy()
-            keep = (held.value[keep >> 3] >> (keep & 7)) & 1
-            yield batch.filter(pa.array(keep.astype(bool))).drop_columns(["bit"])
+            column = batch.column("bits")
+            at = column.flatten().to_numpy()
+            hits = np.append(0, np.cumsum(held.value[at >> 3] >> (at & 7) & 1, dtype=np.int64))
+            ends = np.asarray(column.offsets) - column.offsets[0].as_py()
+            yield batch.filter(pa.array(hits[ends[1:]] > hits[ends[:-1]])).drop_columns(["bits"])
+
+    kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
+    return rows.select("*", bits.alias("bits")).mapInArrow(passed, kinds)
+
 
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")) \
-        .select("*", bit.alias("bit")).mapInArrow(passed, "doc_id long, line int, words string") \
+def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The set of words, each as a 64-bit hash, of the ``wanted`` lines (doc_id, line) and of a few more."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    return _marked_only(lines, F.array(_bit("doc_id", "line")), wanted.select(_bit("doc_id", "line").alias("bit"))) \
         .select("doc_id", "line", F.array_distinct(F.expr(
-            f"filter(split(words, r'{_WORDS}'), word -> word <> '')")).alias("words"))
+            f"transform(filter(split(words, r'{_WORDS}'), word -> word <> ''), word -> xxhash64(word))")).alias("words"))
 
 
-def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float, width: int = 4) -> DataFrame:
+def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float, width: int = 2) -> DataFrame:
     """The lines (doc_id, line) of ``firsts`` whose word set is near that of an earlier one.
 
     A line is done with its first verified match, so each round tries only a
     few earlier lines of each posting list, and the next round only the lines
-    that are still unmatched and have more to try, with four times as many.
+    that are still unmatched and have more to try, with eight times as many.
     """
     undecided, skip, matches = None, 0, None
     while True:
-        probes = firsts.withColumn("probe", F.lit(True)) if undecided is None else \
-            firsts.join(undecided.withColumn("probe", F.lit(True)), ["doc_id", "line"], "left") \
-            .withColumn("probe", F.coalesce("probe", F.lit(False)))
-        postings = probes.select("doc_id", "line", "size", "signature", "probe",
-                                 F.posexplode("prefix").alias("place", "word")).repartition("word")
-        tried = _candidates(postings, similarity, skip, width) \
+        rows = firsts.withColumn("probe", F.lit(True))
+        if undecided is not None:
+            probes = firsts.join(undecided, ["doc_id", "line"], "left_semi")
+            spots = lambda word: word.bitwiseAND(F.lit(_BITMAP_BITS - 1))
+            near = _marked_only(firsts, F.transform("prefix", spots),
+                                probes.select(F.explode(F.transform("prefix", spots)).alias("bit")))
+            rows = near.join(undecided.withColumn("probe", F.lit(True)), ["doc_id", "line"], "left") \
+                .fillna(False, "probe")
+        postings = rows.select("doc_id", "line", "size", "signature", "probe",
+                               F.posexplode("prefix").alias("place", "word"))
+        tried = _candidates(postings.repartition("word"), similarity, skip, width) \
             .groupBy("doc_id", "line", "early_doc", "early_line").agg(F.max("more").alias("more")).checkpoint()
         wanted = tried.select("doc_id", "line").union(tried.select("early_doc", "early_line")).distinct()
-        sets = _lines_of(docs, wanted).checkpoint()
+        sets = _word_sets(docs, wanted).checkpoint()
         early = sets.select(F.col("doc_id").alias("early_doc"), F.col("line").alias("early_line"),
                             F.col("words").alias("early_words"))
         shared = F.size(F.array_intersect("words", "early_words"))
@@ -227,7 +246,7 @@ def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float,
         undecided = verified.where("more and not matched").select("doc_id", "line")
         if not undecided.limit(1).count():
             return matches
-        skip, width = skip + width, 4 * width
+        skip, width = skip + width, 8 * width
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -246,10 +265,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lose the same lines.
     """
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    firsts = _line_sets(narrow, word_counts(narrow), similarity).groupBy("words") \
-        .agg(F.min(F.struct("doc_id", "line", "size", "signature", "prefix")).alias("first")) \
-        .select("first.*").checkpoint()
-    matches = repeated_line_matches(narrow, firsts, similarity)
+    with shuffle_files_removed(docs.sparkSession):
+        firsts = _line_sets(narrow, word_counts(narrow), similarity).groupBy("words") \
+            .agg(F.min(F.struct("doc_id", "line", "size", "signature", "prefix")).alias("first")) \
+            .select("first.*").checkpoint()
+        matches = repeated_line_matches(narrow, firsts, similarity)
     kept = firsts.select("doc_id", "line").join(matches, ["doc_id", "line"], "left_anti") \
         .groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
 
@@ -271,7 +291,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     rows = docs.select(F.struct(*others).alias("row"), F.col("doc_id").cast("long").alias("key"),
                        F.col("text").cast("string").alias("text"))
     kept = kept.withColumnRenamed("doc_id", "kept_doc")
-    out = rows.join(kept, rows.key == kept.kept_doc, "left").select("row", "key", "text", "lines")
+    # The lists are far smaller than the texts, which then need no sorting.
+    out = rows.join(kept.hint("shuffle_hash"), rows.key == kept.kept_doc, "left").select("row", "key", "text", "lines")
     kind = out.schema["row"].dataType.simpleString()
     return out.mapInArrow(rewritten, f"row {kind}, text string, removed_lines long") \
         .select(*(F.col("row")[c].alias(c) if c != "text" else F.col("text")
