@@ -62,7 +62,7 @@ def word_counts(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(_COUNTERS, np.int64)
         for batch in batches:
             for _, data, _ in _runs(batch):
-                counts += np.bincount((word_hashes(data)[0] % np.uint64(_COUNTERS)).astype(np.int64),
+                counts += np.bincount((word_hashes(data)[0] & np.uint64(_COUNTERS - 1)).astype(np.int64),
                                       minlength=_COUNTERS)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
@@ -91,8 +91,8 @@ def _line_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFr
                 if not len(at):
                     continue
                 breaks = np.flatnonzero(data == 10)
-                line = np.searchsorted(breaks, at)
-                tokens = (rarity[(hashes % np.uint64(_COUNTERS)).astype(np.int64)] << np.uint64(32)) \
+                line = np.cumsum(data == 10, dtype=np.int32)[at]
+                tokens = (rarity[(hashes & np.uint64(_COUNTERS - 1)).astype(np.int64)] << np.uint64(32)) \
                     | (hashes >> np.uint64(32))
                 # One sort by line and rarity; lines are numbered in runs that leave room for the word.
                 order = np.lexsort((tokens, line)) if line[-1] >> (64 - _TOKEN_BITS) else None
@@ -107,7 +107,7 @@ def _line_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFr
                 heads = np.flatnonzero(np.append(True, np.diff(line) != 0))
                 sizes = np.diff(np.append(heads, len(line)))
                 mixed = _mix(tokens)
-                signature = np.bitwise_or.reduceat(np.uint64(1) << (mixed & np.uint64(63)), heads)
+                signature = np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), heads)
                 whole = np.add.reduceat(_mix(mixed + np.uint64(1)), heads)
                 prefix = np.where(sizes < np.ceil(similarity / (1 - similarity) - 1e-9), 0,
                                   sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1)
@@ -142,7 +142,10 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
             return
         word, place, doc, line, size, probe, signature = (
             table.column(c).to_numpy() for c in ("word", "place", "doc_id", "line", "size", "probe", "signature"))
-        order = np.lexsort((line, doc, word))
+        order = np.argsort(word)  # most words occur in one line only
+        alone = np.append(True, np.diff(word[order]) != 0)
+        order = order[~(alone & np.append(alone[1:], True))]
+        order = order[np.lexsort((line[order], doc[order], word[order]))]
         word, place, doc, line, size, probe = (x[order] for x in (word, place, doc, line, size, probe))
         signature = signature[order].view(np.uint64)
         heads = np.append(True, word[1:] != word[:-1])
@@ -205,7 +208,8 @@ def _marked_only(rows: DataFrame, bits: Column, wanted: DataFrame) -> DataFrame:
 
 def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The set of words, each as a 64-bit hash, of the ``wanted`` lines (doc_id, line) and of a few more."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    some = _marked_only(docs, F.array(_bit("doc_id")), wanted.select(_bit("doc_id").alias("bit")))
+    lines = some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     return _marked_only(lines, F.array(_bit("doc_id", "line")), wanted.select(_bit("doc_id", "line").alias("bit"))) \
         .select("doc_id", "line", F.array_distinct(F.expr(
             f"transform(filter(split(words, r'{_WORDS}'), word -> word <> ''), word -> xxhash64(word))")).alias("words"))

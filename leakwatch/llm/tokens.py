@@ -29,7 +29,7 @@ class WordEncoder:
     which are mostly the frequent ones; all others are encoded anew each time.
     """
 
-    MEMORY_WORDS = 1_000_000
+    MEMORY_WORDS = 700_000
     JOINED = 20
 
     def __init__(self, path: str):
