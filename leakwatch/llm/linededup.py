@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakwatch.llm.scratch import shuffle_files_removed
@@ -12,8 +12,9 @@ from leakwatch.llm.scratch import shuffle_files_removed
 # Counts of words are kept by the hash of the word, in so many counters.
 _COUNTERS = 1 << 18
 _TOKEN_BITS = 50
-_RUN_BYTES = 2_000_000
+_RUN_BYTES = 1_000_000
 _BITMAP_BITS = 1 << 23
+_LINE_STEP = 7919
 _WORDS = r"[\x20\x09-\x0D]+"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(1 << 16, 0x100000001B3, np.uint64))
@@ -107,7 +108,9 @@ def _line_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFr
                 heads = np.flatnonzero(np.append(True, np.diff(line) != 0))
                 sizes = np.diff(np.append(heads, len(line)))
                 mixed = _mix(tokens)
-                signature = np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), heads)
+                # Which of 128 counters of the set's words are odd: as many as two sets differ in, at most.
+                flag, upper = np.uint64(1) << (mixed & np.uint64(63)), (mixed >> np.uint64(6) & np.uint64(1)).astype(bool)
+                odd = [np.bitwise_xor.reduceat(np.where(half, flag, np.uint64(0)), heads) for half in (~upper, upper)]
                 whole = np.add.reduceat(_mix(mixed + np.uint64(1)), heads)
                 prefix = np.where(sizes < np.ceil(similarity / (1 - similarity) - 1e-9), 0,
                                   sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1)
@@ -118,12 +121,12 @@ def _line_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFr
                 yield pa.RecordBatch.from_arrays([
                     pa.array(whole.view(np.int64)), pa.array([ids[i] for i in doc], pa.int64()),
                     pa.array((line[heads] - first_line[doc]).astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                    pa.array(signature.view(np.int64)),
+                    *(pa.array(half.view(np.int64)) for half in odd),
                     pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32),
                                              (tokens[taken] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)),
-                ], ["words", "doc_id", "line", "size", "signature", "prefix"])
+                ], ["words", "doc_id", "line", "size", "odd_low", "odd_high", "prefix"])
 
-    return docs.mapInArrow(cut, "words long, doc_id long, line int, size int, signature long, prefix array<int>")
+    return docs.mapInArrow(cut, "words long, doc_id long, line int, size int, odd_low long, odd_high long, prefix array<int>")
 
 
 def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -> DataFrame:
@@ -137,17 +140,18 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
     share = similarity / (1 + similarity)
 
     def matched(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
-        word, place, doc, line, size, probe, signature = (
-            table.column(c).to_numpy() for c in ("word", "place", "doc_id", "line", "size", "probe", "signature"))
+        table = pa.Table.from_batches(held)
+        word, place, doc, line, size, probe, low, high = (
+            table.column(c).to_numpy() for c in ("word", "place", "doc_id", "line", "size", "probe", "odd_low", "odd_high"))
         order = np.argsort(word)  # most words occur in one line only
         alone = np.append(True, np.diff(word[order]) != 0)
         order = order[~(alone & np.append(alone[1:], True))]
         order = order[np.lexsort((line[order], doc[order], word[order]))]
         word, place, doc, line, size, probe = (x[order] for x in (word, place, doc, line, size, probe))
-        signature = signature[order].view(np.uint64)
+        low, high = low[order].view(np.uint64), high[order].view(np.uint64)
         heads = np.append(True, word[1:] != word[:-1])
         start = np.flatnonzero(heads)[np.cumsum(heads) - 1]
         later = np.arange(len(word)) - start
@@ -160,7 +164,8 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
             rest = np.minimum(size[a] - place[a], size[active] - place[active])
             near = (rest >= need) & (np.minimum(size[a], size[active]) >= similarity
                                      * np.maximum(size[a], size[active]) - 1e-9)
-            near &= np.bitwise_count(signature[a] ^ signature[active]) <= both - 2 * need
+            odd = np.bitwise_count(low[a] ^ low[active]) + np.bitwise_count(high[a] ^ high[active])
+            near &= odd <= both - 2 * need
             hit, target = active[near], a[near]
             found[hit] += 1
             out = found[hit] > skip
@@ -177,42 +182,64 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
     return postings.mapInArrow(matched, "doc_id long, line int, early_doc long, early_line int, more boolean")
 
 
-def _bit(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_BITS)).cast("int")
+def _bitmap(bits: DataFrame) -> np.ndarray:
+    """The ``bit`` numbers that occur in ``bits``, in a bitmap of fixed size."""
+    marked = bits.groupBy(F.shiftright("bit", 5).alias("at")) \
+        .agg(F.expr("bit_or(shiftleft(1L, bit % 32))").alias("bits")).toArrow()
+    bitmap = np.zeros(_BITMAP_BITS // 32, np.int64)
+    bitmap[marked.column("at").to_numpy()] = marked.column("bits").to_numpy()
+    return bitmap.astype(np.uint32).view(np.uint8)
+
 
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & (_BITMAP_BITS - 1)
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
-def _marked_only(rows: DataFrame, bits: Column, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` of which any of ``bits`` (an array) is a ``bit`` of ``wanted``.
 
-    The wanted bits are set in a bitmap of fixed size, which each task holds,
-    so nothing is shuffled. Different keys may share a bit: a fuller bitmap
-    lets more rows through, never fewer.
+def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The set of words, each as a 64-bit hash, of the ``wanted`` lines (doc_id, line) and of a few more.
+
+    Bitmaps of the wanted documents and lines go to each task, so no text is
+    shuffled. Different lines may share a bit: a fuller bitmap lets more lines
+    through, never fewer.
     """
-    marked = wanted.groupBy(F.shiftright("bit", 5).alias("at")) \
-        .agg(F.expr("bit_or(shiftleft(1L, bit % 32))").alias("bits")).toArrow()
-    bitmap = np.zeros(_BITMAP_BITS // 32, np.int64)
-    bitmap[marked.column("at").to_numpy()] = marked.column("bits").to_numpy()
-    held = rows.sparkSession.sparkContext.broadcast(bitmap.astype(np.uint32).view(np.uint8))
+    doc = F.col("doc_id").bitwiseAND(F.lit(_BITMAP_BITS - 1))
+    spot = lambda key: key.bitwiseAND(F.lit(_BITMAP_BITS - 1)).cast("int").alias("bit")
+    held = docs.sparkSession.sparkContext.broadcast(
+        (_bitmap(wanted.select(spot(doc))), _bitmap(wanted.select(spot(doc * _LINE_STEP + F.col("line"))))))
 
     def passed(batches):
+        of_docs, of_lines = held.value
         for batch in batches:
-            column = batch.column("bits")
-            at = column.flatten().to_numpy()
-            hits = np.append(0, np.cumsum(held.value[at >> 3] >> (at & 7) & 1, dtype=np.int64))
-            ends = np.asarray(column.offsets) - column.offsets[0].as_py()
-            yield batch.filter(pa.array(hits[ends[1:]] > hits[ends[:-1]])).drop_columns(["bits"])
-
-    kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
-    return rows.select("*", bits.alias("bits")).mapInArrow(passed, kinds)
+            batch = batch.filter(pa.array(_marked(of_docs, batch.column("doc_id").to_numpy())))
+            ids, numbers, found = [], [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                lines = (text or "").split("\n")
+                for at in np.flatnonzero(_marked(of_lines, (doc_id & (_BITMAP_BITS - 1)) * _LINE_STEP
+                                                 + np.arange(len(lines)))).tolist():
+                    ids.append(doc_id)
+                    numbers.append(at)
+                    found.append(lines[at])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()),
+                                              pa.array(found, pa.string())], ["doc_id", "line", "words"])
+
+    return docs.mapInArrow(passed, "doc_id long, line int, words string").select("doc_id", "line", F.array_distinct(F.expr(
+        f"transform(filter(split(words, r'{_WORDS}'), word -> word <> ''), word -> xxhash64(word))")).alias("words"))
+
+
+def _sharing_a_word(firsts: DataFrame, probes: DataFrame) -> DataFrame:
+    """The lines of ``firsts`` with a prefix word that one of ``probes`` has, and a few more."""
+    held = firsts.sparkSession.sparkContext.broadcast(_bitmap(probes.select(
+        F.explode("prefix").alias("word")).select(F.col("word").bitwiseAND(F.lit(_BITMAP_BITS - 1)).alias("bit"))))
 
+    def passed(batches):
+        for batch in batches:
+            words = batch.column("prefix")
+            hits = np.append(0, np.cumsum(_marked(held.value, words.flatten().to_numpy())))
+            ends = np.asarray(words.offsets) - words.offsets[0].as_py()
+            yield batch.filter(pa.array(hits[ends[1:]] > hits[ends[:-1]]))
 
-def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The set of words, each as a 64-bit hash, of the ``wanted`` lines (doc_id, line) and of a few more."""
-    some = _marked_only(docs, F.array(_bit("doc_id")), wanted.select(_bit("doc_id").alias("bit")))
-    lines = some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    return _marked_only(lines, F.array(_bit("doc_id", "line")), wanted.select(_bit("doc_id", "line").alias("bit"))) \
-        .select("doc_id", "line", F.array_distinct(F.expr(
-            f"transform(filter(split(words, r'{_WORDS}'), word -> word <> ''), word -> xxhash64(word))")).alias("words"))
+    return firsts.mapInArrow(passed, firsts.schema)
 
 
 def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float, width: int = 2) -> DataFrame:
@@ -227,12 +254,10 @@ def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float,
         rows = firsts.withColumn("probe", F.lit(True))
         if undecided is not None:
             probes = firsts.join(undecided, ["doc_id", "line"], "left_semi")
-            spots = lambda word: word.bitwiseAND(F.lit(_BITMAP_BITS - 1))
-            near = _marked_only(firsts, F.transform("prefix", spots),
-                                probes.select(F.explode(F.transform("prefix", spots)).alias("bit")))
+            near = _sharing_a_word(firsts, probes)
             rows = near.join(undecided.withColumn("probe", F.lit(True)), ["doc_id", "line"], "left") \
                 .fillna(False, "probe")
-        postings = rows.select("doc_id", "line", "size", "signature", "probe",
+        postings = rows.select("doc_id", "line", "size", "odd_low", "odd_high", "probe",
                                F.posexplode("prefix").alias("place", "word"))
         tried = _candidates(postings.repartition("word"), similarity, skip, width) \
             .groupBy("doc_id", "line", "early_doc", "early_line").agg(F.max("more").alias("more")).checkpoint()
@@ -271,7 +296,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     with shuffle_files_removed(docs.sparkSession):
         firsts = _line_sets(narrow, word_counts(narrow), similarity).groupBy("words") \
-            .agg(F.min(F.struct("doc_id", "line", "size", "signature", "prefix")).alias("first")) \
+            .agg(F.min(F.struct("doc_id", "line", "size", "odd_low", "odd_high", "prefix")).alias("first")) \
             .select("first.*").checkpoint()
         matches = repeated_line_matches(narrow, firsts, similarity)
     kept = firsts.select("doc_id", "line").join(matches, ["doc_id", "line"], "left_anti") \
