@@ -36,7 +36,7 @@ class CustomRule:
 
 
 def commission_gap(priced: DataFrame, policy: Policy = CODED) -> DataFrame:
-    """Add ``expected_commission``, ``gap`` and ``has_gap`` to priced rows."""
+    """Add ``commission_base``, ``expected_commission``, ``gap`` and ``has_gap`` to priced rows."""
     rate = F.col("rule.base_take_rate")
     base = F.col("gross_amount")
     if policy.discounted_commission_base:
@@ -44,6 +44,7 @@ def commission_gap(priced: DataFrame, policy: Policy = CODED) -> DataFrame:
                       F.col("commission_amount") + F.col("net_to_seller")).otherwise(base)
     expected = percent_of(base, rate)
     return (priced
+            .withColumn("commission_base", base)
             .withColumn("expected_commission", expected)
             .withColumn("gap", F.col("expected_commission") - F.col("commission_amount"))
             .withColumn("has_gap", F.coalesce(F.col("gap") > dec(policy.tolerance), F.lit(False))))
@@ -52,19 +53,18 @@ def commission_gap(priced: DataFrame, policy: Policy = CODED) -> DataFrame:
 def _description(kind: str) -> Column:
     gross = plain_number_text(F.col("gross_amount"))
     if kind == "missing_commission":
-        return F.concat(F.lit("No commission collected on $"), gross,
-                        F.lit(" transaction. Expected $"), money_text(F.col("expected_commission")))
+        return F.concat(F.lit("The sale of $"), gross, F.lit(" brought no commission; $"),
+                        money_text(F.col("expected_commission")), F.lit(" was due"))
     if kind == "wrong_rate":
-        return F.concat(F.lit("Wrong commission rate applied. Used "),
+        return F.concat(F.lit("Charged at "),
                         plain_number_text(F.coalesce(F.col("commission_rate"), F.lit(Decimal(0)))),
-                        F.lit("% instead of "), plain_number_text(F.col("rule.base_take_rate")),
-                        F.lit("%. Loss: $"), money_text(F.col("gap")))
+                        F.lit("% where the rule sets "), plain_number_text(F.col("rule.base_take_rate")),
+                        F.lit("%, $"), money_text(F.col("gap")), F.lit(" too little"))
     if kind == "underpriced":
-        return F.concat(F.lit("Transaction amount $"), gross,
-                        F.lit(" is below category minimum of $"),
+        return F.concat(F.lit("Sold for $"), gross, F.lit("; the rule's lowest price is $"),
                         plain_number_text(F.col("rule.minimum_price")))
     if kind == "free_trial_unpaid":
-        return F.lit("Free trial transaction with no payment collected")
+        return F.lit("A free trial that nobody has paid for")
     return F.concat(F.lit("Commission short by $"), money_text(F.col("gap")),
                     F.lit(" with no recognised cause"))
 
@@ -144,7 +144,7 @@ def commission_evidence() -> Column:
                  F.col("rule.minimum_price").alias("minimum_price"),
                  F.col("rule.maximum_price").alias("maximum_price")).alias("rules"),
         F.struct(
-            F.concat(plain_number_text(F.col("gross_amount")), F.lit(" x "),
+            F.concat(plain_number_text(F.col("commission_base")), F.lit(" x "),
                      plain_number_text(F.col("rule.base_take_rate")), F.lit("% = $"),
                      money_text(F.col("expected_commission"))).alias("expected"),
             F.concat(plain_number_text(F.col("gross_amount")), F.lit(" x "),
@@ -204,7 +204,7 @@ def mark_transactions(scored: DataFrame, as_of: Column) -> DataFrame:
             .withColumn("expected_commission", cents(F.col("expected_commission")))
             .withColumn("expected_rate", F.col("rule.base_take_rate").cast(T.DecimalType(5, 2)))
             .withColumn("processed_at", as_of)
-            .drop("rule", "gap", "has_gap", "leakage_type", "severity", "leak",
+            .drop("rule", "commission_base", "gap", "has_gap", "leakage_type", "severity", "leak",
                   "finding_expected", "finding_actual", "description"))
 
 

@@ -47,7 +47,7 @@ def alert_outbox(findings: DataFrame) -> DataFrame:
 def report_outbox(summary: DataFrame) -> DataFrame:
     """One digest per summary row: long date, totals, leaking share at 1 dp,
     severity counts and a line per finding type."""
-    share = F.format_number(F.col("leakage_percentage").cast("double"), 1)
+    share = F.round(F.col("leakage_percentage").cast("decimal(9,4)"), 1).cast("decimal(9,1)").cast("string")
     per_type = F.array_join(F.transform(
         F.array_sort(F.map_entries(F.col("leakage_by_type"))),
         lambda e: F.concat(F.lit("- "), e["key"], F.lit(": "), e["value"]["count"].cast("string"),
@@ -71,25 +71,23 @@ def report_outbox(summary: DataFrame) -> DataFrame:
 
 
 def task_outbox(assignments: DataFrame) -> DataFrame:
-    """One task e-mail per assignment: amount, type, upper-case severity in
-    its colour, description, evidence and a link. Text is HTML-escaped."""
-    colour = (F.when(F.col("severity") == "critical", F.lit("#dc2626"))
-              .when(F.col("severity") == "high", F.lit("#ea580c"))
-              .otherwise(F.lit("#65a30d")))
-    subject = F.concat(F.lit("Recovery task: $"), money_text(F.col("leakage_amount")),
-                       F.lit(" "), F.col("leakage_type"))
+    """One task e-mail per assignment, as HTML with all its values escaped.
+
+    A sentence says what was lost and how urgent it is, in the severity's
+    colour; the finding's own words, a link and the raw evidence follow.
+    """
+    colour = F.element_at(F.create_map(*(F.lit(x) for x in (
+        "critical", "darkred", "high", "chocolate", "medium", "darkgoldenrod"))), F.col("severity"))
+    amount = F.concat(F.lit("$"), money_text(F.col("leakage_amount")))
+    severity = F.concat(F.lit("<b style='color:"), F.coalesce(colour, F.lit("gray")), F.lit("'>"),
+                        F.upper(F.col("severity")), F.lit("</b>"))
     body = F.concat(
-        F.lit("<html><body><h2>New leakage recovery task</h2>"),
-        F.lit("<p><strong>Amount:</strong> $"), money_text(F.col("leakage_amount")),
-        F.lit("</p><p><strong>Type:</strong> "), _html_escape(F.col("leakage_type")),
-        F.lit("</p><p><strong>Severity:</strong> <span style=\"color: "), colour,
-        F.lit(";\">"), F.upper(F.col("severity")), F.lit("</span></p>"),
-        F.lit("<p><strong>Transaction ID:</strong> "), _html_escape(F.col("transaction_id")),
-        F.lit("</p><h3>Description</h3><p>"),
-        _html_escape(F.coalesce(F.col("description"), F.lit(""))),
-        F.lit("</p><h3>Evidence</h3><pre>"),
-        _html_escape(F.coalesce(F.col("evidence"), F.lit("{}"))),
-        F.lit("</pre><p><a href=\""), F.lit(DASHBOARD_URL), F.col("finding_id"),
-        F.lit("\">View details and start recovery</a></p></body></html>"))
+        F.lit("<p>"), severity, F.lit(": transaction <code>"), _html_escape(F.col("transaction_id")),
+        F.lit("</code> lost us "), amount, F.lit(" ("), _html_escape(F.col("leakage_type")), F.lit(").</p><blockquote>"),
+        _html_escape(F.coalesce(F.col("description"), F.lit(""))), F.lit("</blockquote><p><a href='"),
+        F.lit(DASHBOARD_URL), F.col("finding_id"), F.lit("'>Open this finding</a></p><details><summary>How it was worked out"
+                                                         "</summary><pre>"),
+        _html_escape(F.coalesce(F.col("evidence"), F.lit("{}"))), F.lit("</pre></details>"))
     return assignments.select("finding_id", F.col("assigned_to").alias("recipient"),
-                              subject.alias("subject"), body.alias("html"))
+                              F.concat(F.lit("To recover: "), amount, F.lit(", "), F.col("leakage_type")).alias("subject"),
+                              body.alias("html"))

@@ -67,9 +67,12 @@ DELIVERIES = T.StructType([T.StructField("id", T.StringType()),
                            T.StructField("deliveries", T.LongType()), BATCH])
 
 
-def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
-                   copy_horizon: str = "1 hour") -> DataFrame:
-    """The webhook log as a stream, with copies of a log row dropped."""
+def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The webhook log as a stream, with copies of a log row dropped.
+
+    Files come in any order of time, so there is no watermark: however late a
+    row is, it counts. The state keeps the ``payload_id`` of each row seen.
+    """
     reader = spark.readStream.schema(schemas.PAYLOADS) \
         .option("maxFilesPerTrigger", max_files_per_trigger)
     if source.endswith(".parquet"):
@@ -78,8 +81,7 @@ def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int
         reader = reader.option("basePath", posixpath.dirname(source))
         source = source[:-1] + "[" + source[-1] + "]"
     return (reader.parquet(source)
-            .withWatermark("received_at", copy_horizon)
-            .dropDuplicatesWithinWatermark(["payload_id"]))
+            .dropDuplicates(["payload_id"]))
 
 
 def _latest(df: DataFrame, key: list[str]) -> DataFrame:
