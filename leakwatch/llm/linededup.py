@@ -17,7 +17,7 @@ _BITMAP_BITS = 1 << 23
 _LINE_STEP = 7919
 _WORDS = r"[\x20\x09-\x0D]+"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = np.cumprod(np.full(1 << 16, 0x100000001B3, np.uint64))
+_FACTOR = 0x100000001B3
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -30,18 +30,24 @@ _GAPS = np.isin(np.arange(256), [32, *range(9, 14)])
 _CODES = np.where(_GAPS, np.uint64(0), _mix(np.arange(1, 257, dtype=np.uint64)))
 
 
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash factor and of its inverse modulo 2 ** 64."""
+    return tuple(np.cumprod(np.full(length, x, np.uint64)) for x in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+
+
+_WEIGHTS = _powers(_RUN_BYTES + (1 << 16))
+
+
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash and the first byte's place of every word in ``data`` (bytes)."""
     edges = np.flatnonzero(np.diff(np.concatenate([[True], _GAPS[data], [True]]).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.uint64), starts
-    # Each byte is weighted by its place in its word; longer words wrap around.
-    bounds = np.append(starts, len(data))
-    bounds[0] = 0
-    place = np.arange(len(data), dtype=np.int32) - np.repeat(bounds[:-1].astype(np.int32), np.diff(bounds))
-    weighted = _CODES[data] * _POWERS[place & (len(_POWERS) - 1)]
-    return _mix(np.add.reduceat(weighted, starts) + (ends - starts).astype(np.uint64)), starts
+    # Weighted by place in ``data``, then by the inverse at the word's start: equal words hash alike anywhere.
+    weights, inverses = _WEIGHTS if len(data) <= len(_WEIGHTS[0]) else _powers(len(data))
+    sums = np.add.reduceat(_CODES[data] * weights[:len(data)], starts) * inverses[starts]
+    return _mix(sums + (ends - starts).astype(np.uint64)), starts
 
 
 def _runs(batch: pa.RecordBatch):
