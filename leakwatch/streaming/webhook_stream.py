@@ -1,15 +1,17 @@
 """Real-time path over the webhook log.
 
-The log is read as a file stream. Copies of a log row share payload_id and
-received_at, so they are dropped by ``dropDuplicatesWithinWatermark`` on a
-received_at watermark (bounded state; late *transactions*, whose created_at
-is days old, are unaffected). Each micro-batch then runs the batch operators
-inside ``foreachBatch``. Every output is written as the micro-batch's own
-``batch_id`` partition with dynamic overwrite, and cross-batch state (ids
-already accepted, running totals) is read from those tables restricted to
-earlier batch ids. A retried or repeated batch therefore rewrites exactly
-what it wrote before, and a restart from the checkpoint neither loses nor
-repeats a transaction or a finding.
+The log is read as a file stream; copies of a log row share payload_id and
+are dropped by it, however late they come. Each micro-batch then runs the
+batch operators inside ``foreachBatch``. Every output is written as the
+micro-batch's own ``batch_id`` partition with dynamic overwrite, and
+cross-batch state (transactions already accepted, running totals) is read
+from those tables restricted to earlier batch ids. A retried or repeated batch
+therefore rewrites exactly what it wrote before, and a restart from the
+checkpoint neither loses nor repeats a transaction or a finding.
+
+Files may come in any order of time. When a later file brings an earlier
+delivery of an accepted transaction, that delivery replaces the accepted one:
+its findings count instead, and the days of both are restated.
 """
 
 from __future__ import annotations
@@ -41,7 +43,9 @@ BATCH = T.StructField("batch_id", T.LongType())
 ACCEPTED = T.StructType(
     [f for f in schemas.TRANSACTIONS.fields] +
     [T.StructField("expected_commission", T.DecimalType(10, 2)),
-     T.StructField("expected_rate", T.DecimalType(5, 2)), BATCH])
+     T.StructField("expected_rate", T.DecimalType(5, 2)),
+     T.StructField("received_at", T.TimestampType()), T.StructField("payload_id", T.LongType()),
+     T.StructField("position", T.IntegerType()), BATCH])
 REJECTS = T.StructType([T.StructField("payload_id", T.LongType()),
                         T.StructField("position", T.IntegerType()),
                         T.StructField("transaction_id", T.StringType()),
@@ -59,7 +63,11 @@ DAILY = T.StructType([T.StructField("window_start", T.TimestampType()),
                       T.StructField("total_transactions", T.LongType()),
                       T.StructField("transactions_with_leakage", T.LongType()),
                       T.StructField("total_leakage_amount", T.DecimalType(18, 2)), BATCH])
-ACCEPTED_IDS = T.StructType([T.StructField("id", T.StringType()), BATCH])
+ACCEPTED_IDS = T.StructType([T.StructField("id", T.StringType()),
+                             T.StructField("received_at", T.TimestampType()),
+                             T.StructField("payload_id", T.LongType()),
+                             T.StructField("position", T.IntegerType()), BATCH])
+DELIVERY = ("received_at", "payload_id", "position")
 DELIVERIES = T.StructType([T.StructField("id", T.StringType()),
                            T.StructField("payload_id", T.LongType()),
                            T.StructField("received_at", T.TimestampType()),
@@ -67,7 +75,7 @@ DELIVERIES = T.StructType([T.StructField("id", T.StringType()),
                            T.StructField("deliveries", T.LongType()), BATCH])
 
 
-def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """The webhook log as a stream, with copies of a log row dropped.
 
     Files come in any order of time, so there is no watermark: however late a
@@ -84,10 +92,11 @@ def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int
             .dropDuplicates(["payload_id"]))
 
 
-def _latest(df: DataFrame, key: list[str]) -> DataFrame:
+def _latest(df: DataFrame, key: str) -> DataFrame:
     """Rows of the latest batch per key (the current state of a changelog)."""
-    pick = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_n", F.row_number().over(pick)).where("_n = 1").drop("_n")
+    rest = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row")) \
+        .select(key, "_row.*").select(*df.columns)
 
 
 class StreamOutputs:
@@ -146,14 +155,14 @@ class FindingsStream:
         ledger = read_table(self.spark, self.root, "txn_ledger")
         pricing = read_table(self.spark, self.root, "pricing_rules")
         discount_rules = read_table(self.spark, self.root, "discount_rules")
-        earlier = self.out.before("accepted_ids", batch_id)
+        earlier = _latest(self.out.before("accepted_ids", batch_id), "id")
         # The intake result is cached for the writes below. The ids it was
         # checked against live in their own table, written last, after the
         # cache is released: a write to a path that a cached plan reads makes
         # Spark refresh that plan mid-batch.
         checked = itk.intake(batch, ledger, earlier).persist()
         try:
-            accepted = itk.ledger_rows(itk.accepted_transactions(checked))
+            accepted = itk.ledger_rows(itk.accepted_transactions(checked, DELIVERY))
             scored = com.score_transactions(accepted, pricing, self.policy)
             marked = com.mark_transactions(scored, F.current_timestamp())
             self.out.write("accepted", marked, batch_id)
@@ -173,18 +182,22 @@ class FindingsStream:
         self.out.write("alerts", alert_outbox(written.where(F.col("source") == "commission")),
                        batch_id)
         self._restate_days(new, batch_id)
-        self.out.write("accepted_ids", new.select("id"), batch_id)
+        self.out.write("accepted_ids", new.select("id", *DELIVERY), batch_id)
 
     def _restate_days(self, new: DataFrame, batch_id: int) -> None:
-        """Add this batch's transactions to the running per-day totals and
-        write the new totals of every day it touched (late days included)."""
-        day = utc_day_start(F.col("created_at"))
-        delta = (new.groupBy(day.alias("window_start"))
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      F.count_if(F.col("has_leakage")).alias("_k"),
-                      F.sum(F.when(F.col("has_leakage"), F.col("leakage_amount")))
-                      .alias("_amt")))
-        prior = _latest(self.out.before("daily", batch_id), ["window_start"])
+        """Add this batch's transactions to the running per-day totals, take off
+        those they replace, and write the new totals of every day touched."""
+        columns = ["id", "created_at", "has_leakage", "leakage_amount", "batch_id"]
+        replaced = _latest(self.out.before("accepted", batch_id).select(*columns)
+                           .join(new.select("id"), "id", "left_semi"), "id")
+        changes = new.select(*columns, F.lit(1).alias("sign")) \
+            .unionByName(replaced.withColumn("sign", F.lit(-1)))
+        leaking = F.when(F.col("has_leakage"), F.col("sign"))
+        delta = (changes.groupBy(utc_day_start(F.col("created_at")).alias("window_start"))
+                 .agg(F.sum("sign").alias("_n"),
+                      F.coalesce(F.sum(leaking), F.lit(0)).alias("_k"),
+                      F.sum(leaking * F.col("leakage_amount")).alias("_amt")))
+        prior = _latest(self.out.before("daily", batch_id), "window_start")
         zero = F.lit(0).cast("bigint")
         merged = delta.join(prior, "window_start", "left").select(
             "window_start",
@@ -213,7 +226,7 @@ class DedupStream:
         first = F.struct("received_at", "payload_id", "position")
         delta = ids.groupBy("id").agg(F.min(first).alias("_first"),
                                       F.count(F.lit(1)).alias("_n"))
-        prior = _latest(self.out.before("deliveries", batch_id), ["id"]) \
+        prior = _latest(self.out.before("deliveries", batch_id), "id") \
             .select("id", F.struct("received_at", "payload_id", "position").alias("_prior"),
                     F.col("deliveries").alias("_before"))
         merged = delta.join(prior, "id", "left")
@@ -260,7 +273,7 @@ def stream_folder(spark: SparkSession, job: str, root: str) -> str:
 
 def run_findings_stream(spark: SparkSession, root: str, source: str | None = None,
                         folder: str | None = None, policy: Policy = CODED,
-                        max_files_per_trigger: int = 1) -> StreamOutputs:
+                        max_files_per_trigger: int = 1000) -> StreamOutputs:
     out = StreamOutputs(spark, folder or stream_folder(spark, "findings", root))
     handler = FindingsStream(spark, root, out, policy)
     stream = payload_stream(spark, source or table_path(root, "txn_payloads"),
@@ -272,7 +285,7 @@ def run_findings_stream(spark: SparkSession, root: str, source: str | None = Non
 
 def run_dedup_stream(spark: SparkSession, root: str, source: str | None = None,
                      folder: str | None = None,
-                     max_files_per_trigger: int = 1) -> StreamOutputs:
+                     max_files_per_trigger: int = 1000) -> StreamOutputs:
     out = StreamOutputs(spark, folder or stream_folder(spark, "dedup", root))
     handler = DedupStream(out)
     stream = payload_stream(spark, source or table_path(root, "txn_payloads"),
@@ -283,40 +296,20 @@ def run_dedup_stream(spark: SparkSession, root: str, source: str | None = None,
 
 
 def findings_result(out: StreamOutputs) -> DataFrame:
-    return out.read("findings").select("transaction_id", "leakage_type", "severity",
-                                       "leakage_amount")
+    """The findings of each transaction as last accepted."""
+    current = out.read("accepted_ids").groupBy(F.col("id").alias("transaction_id")) \
+        .agg(F.max("batch_id").alias("batch_id"))
+    return out.read("findings").join(current, ["transaction_id", "batch_id"], "left_semi") \
+        .select("transaction_id", "leakage_type", "severity", "leakage_amount")
 
 
 def daily_totals_result(out: StreamOutputs) -> DataFrame:
-    return _latest(out.read("daily"), ["window_start"]).select(
+    """The totals of each day as last stated; a day whose transactions all moved away has none."""
+    return _latest(out.read("daily"), "window_start").where("total_transactions > 0").select(
         "window_start", "window_end", "total_transactions", "transactions_with_leakage",
         "total_leakage_amount")
 
 
 def dedup_result(out: StreamOutputs) -> DataFrame:
-    return _latest(out.read("deliveries"), ["id"]).select(
+    return _latest(out.read("deliveries"), "id").select(
         "id", "payload_id", "received_at", "deliveries")
-
-
-def windowed_daily_totals(accepted: DataFrame, late_horizon: str = "30 days") -> DataFrame:
-    """Per-UTC-day totals over a stream of accepted, validated transactions.
-
-    A one-day tumbling window on created_at with a watermark: a day's row is
-    re-emitted (update mode) whenever late transactions change it, and the
-    day's state is dropped once the watermark passes ``late_horizon`` beyond
-    its end. Suited to a feed that is already free of redeliveries; for the
-    raw webhook log use ``FindingsStream``, whose per-batch restatement also
-    deduplicates against the ledger.
-    """
-    leaking = F.col("has_leakage") == F.lit(True)
-    return (accepted.withWatermark("created_at", late_horizon)
-            .groupBy(F.window("created_at", "1 day"))
-            .agg(F.count(F.lit(1)).alias("total_transactions"),
-                 F.count_if(leaking).alias("transactions_with_leakage"),
-                 F.coalesce(F.sum(F.when(leaking, F.col("leakage_amount"))),
-                            F.lit(0).cast(T.DecimalType(18, 2)))
-                 .cast(T.DecimalType(18, 2)).alias("total_leakage_amount"))
-            .select(F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"),
-                    "total_transactions", "transactions_with_leakage",
-                    "total_leakage_amount"))

@@ -107,22 +107,21 @@ def test_dedup_stream_matches_brute_force(spark, sf001, split_source, tmp_path):
     assert got == {t: (first[t][1], count[t]) for t in first}
 
 
-def test_windowed_daily_totals_match_restated_totals(spark, sf001, tmp_path):
-    out = ws.run_findings_stream(spark, sf001, folder=str(tmp_path / "run"))
-    source = spark.readStream.schema(ws.ACCEPTED).parquet(out.path("accepted"))
-    query = (ws.windowed_daily_totals(source).writeStream.outputMode("update")
-             .format("memory").queryName("windowed_totals")
-             .option("checkpointLocation", str(tmp_path / "ck"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    latest = spark.sql("SELECT * FROM windowed_totals")
-    got = _rows(latest.groupBy("window_start").agg(
-        F.max("total_transactions"), F.max("transactions_with_leakage"),
-        F.max("total_leakage_amount")))
-    want = _rows(ws.daily_totals_result(out).select(
-        "window_start", "total_transactions", "transactions_with_leakage",
-        "total_leakage_amount"))
-    assert got == want
+def test_files_in_reverse_time_order_give_the_batch_result(spark, sf001, split_source, tmp_path):
+    folder, days = split_source
+    source, out_dir = tmp_path / "src", str(tmp_path / "out")
+    source.mkdir()
+    # Later halves first, with a stop between them.
+    for part in (days[len(days) // 2:], days[:len(days) // 2]):
+        for day in part:
+            os.symlink(os.path.join(folder, f"day={day}"), source / f"day={day}")
+        out = ws.run_findings_stream(spark, sf001, source=str(source), folder=out_dir, max_files_per_trigger=8)
+    versions = out.read("accepted").groupBy("id").count().where("count > 1").count()
+    assert versions > 0
+    assert _rows(ws.findings_result(out)) == _rows(_batch_findings(spark, sf001))
+    got = _rows(ws.daily_totals_result(out).drop("window_end"))
+    assert got == [(a, b, c, d if d is not None else Decimal("0.00"))
+                   for a, b, c, d in _rows(_batch_daily(spark, sf001))]
 
 
 def test_stream_equals_batch_on_odd_rows(spark, odd, tmp_path):
