@@ -134,11 +134,10 @@ def advance_status(findings: DataFrame, updates: DataFrame) -> tuple[DataFrame,
     level_of = F.create_map(*[x for k, v in level.items() for x in (F.lit(k), F.lit(v))])
     ups = updates.dropDuplicates(["update_id"])
     stored = findings.select(F.col("id").alias("finding_id"), F.col("status").alias("_stored"),
-                             "resolved_at", "resolution_notes")
+                             "resolved_at", "resolution_notes", F.lit(True).alias("_known")) \
+        .join(ups.select("finding_id"), "finding_id", "left_semi")
     joined = ups.join(stored, "finding_id", "left")
-    known = F.col("_stored").isNotNull() | F.col("_known").isNotNull()
-    ids = findings.select(F.col("id").alias("_fid"), F.lit(True).alias("_known"))
-    joined = joined.join(ids, F.col("finding_id") == F.col("_fid"), "left").drop("_fid")
+    known = F.col("_known").isNotNull()
     valid_status = F.col("new_status").isin(*STATUSES)
     cand = (joined.where(known & valid_status)
             .withColumn("_target", level_of[F.col("new_status")])
