@@ -7,10 +7,12 @@ one, a new folder under the shared checkpoint folder is used.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakwatch.functions.timeutil import utc_ts
+from leakwatch.functions.timeutil import as_datetime, utc_ts
 from leakwatch.operators import intake as itk
 from leakwatch.operators import maintenance as mnt
 from leakwatch.operators import recovery as rec
@@ -95,3 +97,25 @@ def reset_discount_uses(spark: SparkSession, root: str, folder: str | None = Non
     s = ChangingStore(spark, root, folder)
     s.change(replace={"discount_rules": mnt.reset_discount_uses(s.discount_rules, pattern)})
     return s.discount_rules.select("id", "code", "current_uses")
+
+
+def reopen_findings(spark: SparkSession, root: str, folder: str | None = None,
+                    pattern: str = "txn_0%") -> DataFrame:
+    """Send findings of matching transactions back to detected, without an assignee."""
+    s = ChangingStore(spark, root, folder)
+    s.change(replace={"leakage_findings": mnt.reopen_findings(s.leakage_findings, pattern)})
+    return s.leakage_findings.select("id", "transaction_id", "status", "assigned_to")
+
+
+def apply_retention(spark: SparkSession, root: str, folder: str | None = None,
+                    as_of: str = PERIOD_END, days: int = 90) -> DataFrame:
+    """Move closed findings and daily summaries past their retention to archive tables; returns their keys."""
+    s = ChangingStore(spark, root, folder)
+    cutoff = as_datetime(as_of) - timedelta(days=days)
+    findings, old_findings, summaries, old_summaries = mnt.apply_retention(
+        s.leakage_findings, s.daily_leakage_summary, utc_ts(cutoff), F.lit(cutoff.date()))
+    s.change(replace={"leakage_findings": findings, "daily_leakage_summary": summaries},
+             append={"archived_findings": old_findings, "archived_summaries": old_summaries})
+    return old_findings.select(F.lit("finding").alias("kind"), F.col("id").alias("row_key")).unionByName(
+        old_summaries.select(F.lit("summary").alias("kind"),
+                             F.date_format("report_date", "yyyy-MM-dd").alias("row_key")))

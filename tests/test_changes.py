@@ -41,6 +41,6 @@ def test_status_changes_reach_the_stored_findings(spark, sf001, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["upsert_pricing_rules", "upsert_discount_rules", "purge_transactions",
-                                  "reset_discount_uses"])
+                                  "reset_discount_uses", "reopen_findings", "apply_retention"])
 def test_changed_tables_match_reference_sql(spark, odd, name):
     assert_same_rows(getattr(changes, name)(spark, odd), odd, getattr(upkeep, name.upper() + "_SQL"))
