@@ -47,9 +47,10 @@ def _projected(rows: np.ndarray, seed: int = 11):
             found = np.flatnonzero(np.add.reduce(inside.view(np.uint8), 0, dtype=np.uint8) >= need)
             last[0], radius = radius, radius * _GROWTH
         found = found[found != own]
-        if len(found) > 2 * k:  # BLAS sums in its own order, so it only narrows the choice
+        if len(found) > k:  # BLAS sums in its own order, so it only narrows the choice; all ties at its end stay
             scores = rows.take(found, 0) @ query
-            found = found[np.argpartition(-scores, 2 * k)[:2 * k]]
+            rounding = 4 * len(query) * np.finfo(float).eps * np.sqrt(longest * (query @ query))
+            found = found[scores >= np.partition(scores, -k)[-k] - rounding]
         return found, (rows[found] * query).sum(1)
 
     return find

@@ -187,6 +187,15 @@ def test_neighbours_are_nearly_all_found(vectors):
     assert sum(len(found[q] & {i for i, _ in near}) for q, near in expected.items()) >= 0.9 * 20 * len(expected)
 
 
+def test_tied_neighbours_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    same = rng.normal(size=8).tolist()
+    rows = [(i, same if i % 2 else (0.1 * rng.normal(size=8)).tolist()) for i in range(600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id in (1, 301)"), 20).orderBy("query_id", "rank").collect()
+    assert [row.vec_id for row in found] == [*range(3, 43, 2), *range(1, 41, 2)]
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choices(WORDS, k=80)) if i % 4 else "BUY!! NOW!! " * 30, int(i % 4 > 0)) for i in range(400)]
