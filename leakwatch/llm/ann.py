@@ -12,6 +12,8 @@ PROJECTIONS = 64
 THRESHOLD = 0.8
 # The windows widen until this share of a block, and 10 rows for each wanted one, is verified.
 VERIFIED = 0.2
+# They also reach this many times the distance of the last wanted row: one that near is missed once in 50 times.
+REACH = 1.6
 _GROWTH = 1.1
 _PAGES = 256
 
@@ -35,18 +37,29 @@ def _projected(rows: np.ndarray, seed: int = 11):
     moved, inside = np.empty_like(pages), np.empty(pages.shape, bool)
     last = [0.5 * np.sqrt(longest)]
 
+    def within(centre: np.ndarray, radius: float) -> np.ndarray:
+        low = (edges < (centre - radius)[:, None]).sum(1, dtype=np.uint8)[:, None]
+        high = (edges <= (centre + radius)[:, None]).sum(1, dtype=np.uint8)[:, None]
+        np.less_equal(np.subtract(pages, low, out=moved), high - low, out=inside)
+        return np.flatnonzero(np.add.reduce(inside.view(np.uint8), 0, dtype=np.uint8) >= need)
+
     def find(query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         # A query of the rows' norm has the same nearest rows, at smaller distances.
-        centre = query @ lines[:-1] * np.sqrt(longest / (query @ query))
+        scale = np.sqrt(longest / (query @ query))
+        centre = query @ lines[:-1] * scale
         wanted = min(len(rows), max(10 * k, int(VERIFIED * len(rows))) + (own >= 0))
         radius, found = last[0] / _GROWTH, ()
         while len(found) < wanted:  # virtual rehashing: the same arrays, with wider windows around the query
-            low = (edges < (centre - radius)[:, None]).sum(1, dtype=np.uint8)[:, None]
-            high = (edges <= (centre + radius)[:, None]).sum(1, dtype=np.uint8)[:, None]
-            np.less_equal(np.subtract(pages, low, out=moved), high - low, out=inside)
-            found = np.flatnonzero(np.add.reduce(inside.view(np.uint8), 0, dtype=np.uint8) >= need)
+            found = within(centre, radius)
             last[0], radius = radius, radius * _GROWTH
         found = found[found != own]
+        if k < len(found) < len(rows) - (own >= 0):
+            # Many equal or close rows fill any count before nearer ones are met, so the distance decides.
+            score = np.partition(rows.take(found, 0) @ query, -k)[-k]
+            reach = REACH * np.sqrt(max(0, 2 * (longest - score * scale)))
+            if reach > last[0]:
+                found = within(centre, reach)
+                found = found[found != own]
         if len(found) > k:  # BLAS sums in its own order, so it only narrows the choice; all ties at its end stay
             scores = rows.take(found, 0) @ query
             rounding = 4 * len(query) * np.finfo(float).eps * np.sqrt(longest * (query @ query))
@@ -62,7 +75,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     Both hold vec_id and embedding. Every block of rows is projected on
     random lines and each projection sorted. Windows centred on the query
     widen on all lines together; a row that falls into enough of them is
-    verified by its inner product in double precision. Every row is indexed,
+    verified by its inner product in double precision. They widen until the
+    distance of the ``k``-th row is well covered, so a large group of equal or
+    close vectors does not end the search early. Every row is indexed,
     no list is cut short, and a block smaller than ``10 * k`` is verified
     whole. See ``search_blocks`` for the columns returned, ties and unusable
     vectors; zero vectors take no part.

@@ -196,6 +196,21 @@ def test_tied_neighbours_go_to_the_smallest_ids(spark):
     assert [row.vec_id for row in found] == [*range(3, 43, 2), *range(1, 41, 2)]
 
 
+@pytest.mark.parametrize("noise", [0, 0.02])
+def test_neighbours_beside_a_large_group_are_found(spark, noise):
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    rows, group = unit(rng.normal(size=(4000, 32))), unit(rng.normal(size=32))
+    rows[::3] = unit(group + noise * unit(rng.normal(size=rows[::3].shape)))
+    asked = rng.normal(size=(40, 32))
+    asked = 0.35 * group + np.sqrt(1 - 0.35 ** 2) * unit(asked - np.outer(asked @ group, group))
+    table, queries = (spark.createDataFrame([(first + i, row.tolist()) for i, row in enumerate(part)],
+                                            "vec_id long, embedding array<double>") for first, part in ((0, rows), (9000, asked)))
+    found = {(row.query_id - 9000, row.vec_id) for row in nearest_neighbours(table, queries, 20).collect()}
+    near = np.argsort(-(asked @ rows.T), axis=1, kind="stable")[:, :20]
+    assert sum((i, j) in found for i, ids in enumerate(near.tolist()) for j in ids) >= 0.97 * 20 * len(asked)
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choices(WORDS, k=80)) if i % 4 else "BUY!! NOW!! " * 30, int(i % 4 > 0)) for i in range(400)]
