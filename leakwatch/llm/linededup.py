@@ -172,6 +172,8 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
                                      * np.maximum(size[a], size[active]) - 1e-9)
             odd = np.bitwise_count(low[a] ^ low[active]) + np.bitwise_count(high[a] ^ high[active])
             near &= odd <= both - 2 * need
+            # Two words of one line may share the bits kept of them and put it into a list twice.
+            near &= (doc[a] != doc[active]) | (line[a] != line[active])
             hit, target = active[near], a[near]
             found[hit] += 1
             out = found[hit] > skip

@@ -17,7 +17,7 @@ from leakwatch.llm import rans
 from leakwatch.llm.ann import nearest_neighbours
 from leakwatch.llm.chat import format_preferences
 from leakwatch.llm.components import connected_components
-from leakwatch.llm.linededup import drop_repeated_lines
+from leakwatch.llm.linededup import drop_repeated_lines, word_hashes
 from leakwatch.llm.mixing import mix_sources, schedule
 from leakwatch.llm.packing import near_equal_windows, pack_documents
 from leakwatch.llm.quality import fit_positive_unlabelled, held_out, score_quality, text_features, train_quality_model
@@ -69,6 +69,17 @@ def test_line_dedup_equals_brute_force(docs):
     assert {row.doc_id: row.text for row in out.collect()} == expected
 
 
+def test_a_line_is_not_its_own_repeat(spark):
+    """Two words whose hashes agree in the bits that a prefix keeps."""
+    words = np.array([f"x{i}" for i in range(300_000)])
+    kept = word_hashes(np.frombuffer(" ".join(words).encode(), np.uint8))[0] >> np.uint64(32)
+    order = np.argsort(kept, kind="stable")
+    at = np.flatnonzero(kept[order][1:] == kept[order][:-1])[0]
+    line = " ".join([*words[order[at:at + 2]], *WORDS[:8]])
+    table = spark.createDataFrame([(0, line)] + [(i, WORDS[i % 8]) for i in range(1, 40)], "doc_id long, text string")
+    assert drop_repeated_lines(table).where("doc_id = 0").first().text == line
+
+
 def test_near_duplicates_equal_brute_force(docs):
     prints = [fingerprint(text) for text in texts()]
     group = list(range(len(prints)))
