@@ -15,6 +15,9 @@ _TOKEN_BITS = 50
 _RUN_BYTES = 1_000_000
 _BITMAP_BITS = 1 << 23
 _LINE_STEP = 7919
+# Longer posting lists are compared in parts of about so many lines; their lengths are counted in so many counters.
+_LIST_ROWS = 500_000
+_LIST_COUNTERS = 1 << 16
 _WORDS = r"[\x20\x09-\x0D]+"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTOR = 0x100000001B3
@@ -138,9 +141,11 @@ def _line_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFr
 def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -> DataFrame:
     """Earlier lines that each line may match, ``width`` in each posting list after the first ``skip``.
 
-    ``postings`` holds word, place, probe and the line's columns. Within a
-    list the earliest lines come first, and a line that has its share leaves
-    the list, so lists of many near copies take time in proportion to their
+    ``postings`` holds word, place, the line's columns and whether the line is
+    a probe, is tried by the probes (early), and whether the list was tried
+    before (seen); only then are the first ``skip`` left out. Within a list
+    the earliest lines come first, and a line that has its share leaves the
+    list, so lists of many near copies take time in proportion to their
     length. ``more`` tells that the list has further lines to try.
     """
     share = similarity / (1 + similarity)
@@ -150,21 +155,26 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
         if not held:
             return
         table = pa.Table.from_batches(held)
-        word, place, doc, line, size, probe, low, high = (
-            table.column(c).to_numpy() for c in ("word", "place", "doc_id", "line", "size", "probe", "odd_low", "odd_high"))
+        word, place, doc, line, size, probe, early, seen, low, high = (table.column(c).to_numpy() for c in (
+            "word", "place", "doc_id", "line", "size", "probe", "early", "seen", "odd_low", "odd_high"))
         order = np.argsort(word)  # most words occur in one line only
         alone = np.append(True, np.diff(word[order]) != 0)
         order = order[~(alone & np.append(alone[1:], True))]
         order = order[np.lexsort((line[order], doc[order], word[order]))]
-        word, place, doc, line, size, probe = (x[order] for x in (word, place, doc, line, size, probe))
+        word, place, doc, line, size, probe, early, seen = (
+            x[order] for x in (word, place, doc, line, size, probe, early, seen))
         low, high = low[order].view(np.uint64), high[order].view(np.uint64)
         heads = np.append(True, word[1:] != word[:-1])
         start = np.flatnonzero(heads)[np.cumsum(heads) - 1]
-        later = np.arange(len(word)) - start
+        tried = np.flatnonzero(early)
+        before = np.cumsum(early) - early
+        start = before[start]
+        later = before - start
+        left_out = np.where(seen, skip, 0)
         found = np.zeros(len(word), np.int32)
         active, step = np.flatnonzero(probe & (later > 0)), 0
         while len(active):
-            a = start[active] + step
+            a = tried[start[active] + step]
             both = size[a] + size[active]
             need = np.ceil(share * both - 1e-9)
             rest = np.minimum(size[a] - place[a], size[active] - place[active])
@@ -176,7 +186,7 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
             near &= (doc[a] != doc[active]) | (line[a] != line[active])
             hit, target = active[near], a[near]
             found[hit] += 1
-            out = found[hit] > skip
+            out = found[hit] > left_out[hit]
             step += 1
             last = later <= step
             more = (found >= skip + width) & ~last
@@ -190,6 +200,41 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
     return postings.mapInArrow(matched, "doc_id long, line int, early_doc long, early_line int, more boolean")
 
 
+def _list_parts(postings: DataFrame, name: str) -> DataFrame:
+    """Into how many parts the lists of each counter go, for those of more than one."""
+    return postings.groupBy(F.col("word").bitwiseAND(F.lit(_LIST_COUNTERS - 1)).alias("counter")).count() \
+        .where(F.col("count") > _LIST_ROWS).select("counter", F.ceil(F.col("count") / _LIST_ROWS).cast("int").alias(name))
+
+
+def _in_parts(postings: DataFrame, parts: DataFrame, before: int, tried: int) -> DataFrame:
+    """``postings`` with each long list cut up, so that no task has to hold a whole one.
+
+    The lines of a long list are dealt into parts, and its probes into
+    groups. Each group meets each of the first ``tried`` parts in a list of
+    its own; the first ``before`` of them were tried already. Near copies find
+    a match in the first part, so few probes go on to the others.
+    """
+    groups = F.broadcast(_list_parts(postings.where("probe"), "groups").checkpoint())
+    numbered = postings.withColumn("counter", F.col("word").bitwiseAND(F.lit(_LIST_COUNTERS - 1))) \
+        .join(F.broadcast(parts), "counter", "left").join(groups, "counter", "left") \
+        .fillna(1, ["parts", "groups"]) \
+        .withColumn("part", F.expr("cast(pmod(xxhash64(doc_id, line), parts) as int)")) \
+        .withColumn("group", F.expr("cast(pmod(xxhash64(line, doc_id), groups) as int)"))
+    columns = ["doc_id", "line", "size", "odd_low", "odd_high", "place"]
+
+    def lists(rows: DataFrame, part: str, group: str, probe: str, early: str) -> DataFrame:
+        return rows.select(*columns, F.expr(f"shiftleft(cast(word as long), 32) + shiftleft(cast({part} as long), 16) + {group}")
+                           .alias("word"), F.expr(probe).alias("probe"), F.expr(early).alias("early"),
+                           F.expr(f"parts = 1 or {part} < {before}").alias("seen"))
+
+    long = numbered.where("parts > 1")
+    return lists(numbered.where("parts = 1"), "0", "0", "probe", "true") \
+        .union(lists(long.where(F.col("part") < tried).withColumn("to", F.explode(F.expr("sequence(0, groups - 1)"))),
+                     "part", "to", "false", "true")) \
+        .union(lists(long.where("probe").withColumn("to", F.explode(F.expr(f"sequence(0, least(parts, {tried}) - 1)"))),
+                     "to", "group", "true", "false"))
+
+
 def _bitmap(bits: DataFrame) -> np.ndarray:
     """The ``bit`` numbers that occur in ``bits``, in a bitmap of fixed size."""
     marked = bits.groupBy(F.shiftright("bit", 5).alias("at")) \
@@ -256,8 +301,11 @@ def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float,
     A line is done with its first verified match, so each round tries only a
     few earlier lines of each posting list, and the next round only the lines
     that are still unmatched and have more to try, with eight times as many.
+    Of a long list, each round tries eight times as many parts.
     """
-    undecided, skip, matches = None, 0, None
+    undecided, skip, matches, before, parts_tried = None, 0, None, 0, 1
+    parts = _list_parts(firsts.select(F.explode("prefix").alias("word")), "parts").checkpoint()
+    longest = parts.agg(F.max("parts")).first()[0] or 1
     while True:
         rows = firsts.withColumn("probe", F.lit(True))
         if undecided is not None:
@@ -267,7 +315,11 @@ def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float,
                 .fillna(False, "probe")
         postings = rows.select("doc_id", "line", "size", "odd_low", "odd_high", "probe",
                                F.posexplode("prefix").alias("place", "word"))
-        tried = _candidates(postings.repartition("word"), similarity, skip, width) \
+        if longest > 1:
+            lists = _in_parts(postings, parts, before, parts_tried)
+        else:
+            lists = postings.withColumns({"early": F.lit(True), "seen": F.lit(True)})
+        tried = _candidates(lists.repartition("word"), similarity, skip, width) \
             .groupBy("doc_id", "line", "early_doc", "early_line").agg(F.max("more").alias("more")).checkpoint()
         wanted = tried.select("doc_id", "line").union(tried.select("early_doc", "early_line")).distinct()
         sets = _word_sets(docs, wanted).checkpoint()
@@ -281,9 +333,16 @@ def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float,
         new = verified.where("matched").select("doc_id", "line")
         matches = new if matches is None else matches.union(new)
         undecided = verified.where("more and not matched").select("doc_id", "line")
+        if parts_tried < longest:
+            waiting = postings.where("probe").join(
+                F.broadcast(parts.where(F.col("parts") > parts_tried)),
+                F.col("word").bitwiseAND(F.lit(_LIST_COUNTERS - 1)) == F.col("counter"), "left_semi")
+            undecided = undecided.union(waiting.select("doc_id", "line").join(new, ["doc_id", "line"], "left_anti")) \
+                .distinct().checkpoint()
         if not undecided.limit(1).count():
             return matches
         skip, width = skip + width, 8 * width
+        before, parts_tried = parts_tried, 8 * parts_tried
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leakwatch.llm import rans
+from leakwatch.llm import linededup, rans
 from leakwatch.llm.ann import nearest_neighbours
 from leakwatch.llm.chat import format_preferences
 from leakwatch.llm.components import connected_components
@@ -69,6 +69,25 @@ def test_line_dedup_equals_brute_force(docs):
     assert {row.doc_id: row.text for row in out.collect()} == expected
 
 
+def test_long_lists_of_near_copies_are_compared_in_parts(spark, monkeypatch):
+    """Near copies of one template, and lines that share some of its words only."""
+    rng, lists = random.Random(4), []
+    lines = [" ".join([*WORDS[:12], f"n{i}"]) if i % 3 else " ".join(rng.sample(WORDS[:24], 9)) for i in range(600)]
+    candidates = linededup._candidates
+
+    def watched(postings, *rest):
+        lists.append(postings.groupBy("word").count().agg(F.max("count")).first()[0])
+        return candidates(postings, *rest)
+
+    monkeypatch.setattr(linededup, "_LIST_ROWS", 40, raising=False)
+    monkeypatch.setattr(linededup, "_candidates", watched)
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {row.doc_id for row in drop_repeated_lines(table).where("removed_lines > 0").collect()}
+    sets = [set(line.split()) for line in lines]
+    assert removed == {i for i, x in enumerate(sets) if any(len(x & y) >= 0.8 * len(x | y) - 1e-9 for y in sets[:i])}
+    assert max(lists) <= 3 * 40
+
+
 def test_a_line_is_not_its_own_repeat(spark):
     """Two words whose hashes agree in the bits that a prefix keeps."""
     words = np.array([f"x{i}" for i in range(300_000)])
