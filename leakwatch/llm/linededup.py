@@ -160,6 +160,8 @@ def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -
         order = np.argsort(word)  # most words occur in one line only
         alone = np.append(True, np.diff(word[order]) != 0)
         order = order[~(alone & np.append(alone[1:], True))]
+        if not len(order):
+            return
         order = order[np.lexsort((line[order], doc[order], word[order]))]
         word, place, doc, line, size, probe, early, seen = (
             x[order] for x in (word, place, doc, line, size, probe, early, seen))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 # White space beside a space: such texts are not cut into words first.
 _WIDE_GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 # Texts are encoded in runs of about so many bytes, which bounds a task's memory.
-RUN_BYTES = 8_000_000
+RUN_BYTES = 2_000_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -25,21 +26,26 @@ class WordEncoder:
     """A ``tokenizers`` tokenizer that remembers the ids of words it has met.
 
     Random access to ``flat`` by word costs far less than merging the word's
-    bytes again. Up to ``MEMORY_WORDS`` words are remembered, the first met,
-    which are mostly the frequent ones; all others are encoded anew each time.
+    bytes again. The first words met are remembered, which are mostly the
+    frequent ones, until they take about ``MEMORY_BYTES``; all others are
+    encoded anew each time.
     """
 
-    MEMORY_WORDS = 700_000
+    MEMORY_BYTES = 40_000_000
+    WORD_BYTES = 170  # what one remembered word takes beside its letters
     JOINED = 20
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # A special token may hold or end a word, so texts with one are not cut into words first.
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole_texts = "|".join([_WIDE_GAP, *special])
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.rows: dict[str, int] = {}
+        self.room = self.MEMORY_BYTES
         self.flat, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +70,13 @@ class WordEncoder:
         rows[missing] = len(self.lengths) + np.arange(len(new))
         flat = np.concatenate([self.flat, flat])
         lengths = np.concatenate([self.lengths, lengths])
-        room = self.MEMORY_WORDS - len(self.rows)
-        if room > 0 and new:
-            self.rows.update(zip(new[:room], rows[missing[:room]].tolist()))
-            self.lengths = lengths[:len(self.rows)]
-            self.flat = flat[:int(self.lengths.sum())]
+        if self.room > 0 and new:
+            sizes = np.fromiter(map(len, new), np.int64, len(new)) * 4 + self.WORD_BYTES
+            fits = int(np.searchsorted(np.cumsum(sizes), self.room))
+            self.room = self.room - int(sizes[:fits].sum()) if fits == len(new) else 0
+            self.rows.update(zip(new[:fits], rows[missing[:fits]].tolist()))
+            self.lengths = lengths[:len(self.rows)].copy()
+            self.flat = flat[:int(self.lengths.sum())].copy()
         return flat, lengths, rows
 
 
@@ -92,13 +100,14 @@ def encode_texts(encoder: WordEncoder, texts: pa.Array) -> tuple[np.ndarray, np.
     """The ids of all texts, one text after another, and each text's number of ids.
 
     A byte-level vocabulary splits every text before each single space, so a
-    word that comes again needs no encoding again. Texts with wider gaps are
-    encoded whole. Null counts as empty.
+    word that comes again needs no encoding again. Texts with wider gaps or
+    with a special token's string, which becomes that token, are encoded
+    whole. Null counts as empty.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return np.empty(0, np.uint32), np.empty(0, np.int64)
-    wide = pc.match_substring_regex(texts, _WIDE_GAP)
+    wide = pc.match_substring_regex(texts, encoder.whole_texts)
     whole = texts.filter(wide).to_pylist()
     pieces = pc.split_pattern(pc.if_else(wide, pa.scalar("", pa.large_string()), texts), " ")
     offsets = np.asarray(pieces.offsets, dtype=np.int64) - pieces.offsets[0].as_py()

@@ -17,7 +17,7 @@ def _usable(vectors: DataFrame, allow_zero: bool) -> DataFrame:
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
     zero = F.lit(False) if allow_zero else F.forall("vector", lambda x: x == 0)
     return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")) \
-        .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(finite & ~zero) \
+        .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0)).where(finite & ~zero) \
         .groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -47,9 +47,9 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, k: int, score_type: st
     rows a query, so what meets in the last ranking is ``k`` rows a block.
 
     Returns query_id, rank (from 1), vec_id and score, the highest score
-    first and ties to the smaller vec_id. Vectors that are null or hold null
-    or non-finite components take no part, nor do zero vectors unless they
-    are allowed. Vectors meet only those of their own length. Rows that share
+    first and ties to the smaller vec_id. Vectors that are null, have no
+    components or hold null or non-finite ones take no part, nor do zero
+    vectors unless they are allowed. Vectors meet only those of their own length. Rows that share
     a vec_id count as one vector, the smallest in array order.
     """
     blocks, parts = _blocks(_usable(vectors, allow_zero), BLOCK_ROWS)

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import random
 import zlib
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from leakwatch.llm import linededup, rans
 from leakwatch.llm.ann import nearest_neighbours
@@ -24,7 +26,7 @@ from leakwatch.llm.quality import fit_positive_unlabelled, held_out, score_quali
 from leakwatch.llm.sharding import SlotMap, rebalance, shard_documents
 from leakwatch.llm.simhash import fingerprint, near_duplicates
 from leakwatch.llm.token_store import read_token_ids, write_token_ids
-from leakwatch.llm.tokens import load_encoder, tokenizer_path
+from leakwatch.llm.tokens import tokenizer_path
 from leakwatch.llm.topk import top_k_inner_product
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -39,7 +41,8 @@ def texts() -> list[str | None]:
         words[rng.randrange(len(words))] = rng.choice(WORDS)
         lines.append(" ".join(words))
     out = ["\n".join(rng.choices(lines, k=rng.randrange(1, 7))) for _ in range(40)]
-    return out + [out[0], out[1], None, "", " \n\t", "two  spaces and  more ", "é <|endoftext|> ü", "long " * 5000]
+    return out + [out[0], out[1], None, "", " \n\t", "two  spaces and  more ", "é <|endoftext|> ü", "a<|endoftext|>b",
+                  "long " * 5000]
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +52,14 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, size int, row string").repartition(3)
 
 
+@lru_cache
+def plain_tokenizer() -> Tokenizer:
+    """The vocabulary as the tokenizers library loads it, with no setting changed."""
+    return Tokenizer.from_file(tokenizer_path())
+
+
 def ids_of(text: str | None, end: int) -> list[int]:
-    return load_encoder(tokenizer_path()).tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
+    return plain_tokenizer().encode(text or "", add_special_tokens=False).ids + [end]
 
 
 def test_line_dedup_equals_brute_force(docs):
@@ -99,6 +108,11 @@ def test_a_line_is_not_its_own_repeat(spark):
     assert drop_repeated_lines(table).where("doc_id = 0").first().text == line
 
 
+def test_lines_without_a_common_word_stay(spark):
+    table = spark.createDataFrame([(1, "one two three four five"), (2, "six seven eight nine ten")], "doc_id long, text string")
+    assert {row.removed_lines for row in drop_repeated_lines(table).collect()} == {0}
+
+
 def test_near_duplicates_equal_brute_force(docs):
     prints = [fingerprint(text) for text in texts()]
     group = list(range(len(prints)))
@@ -208,6 +222,12 @@ def test_top_k_equals_brute_force(vectors):
     assert found == brute(vectors, 5, True)
 
 
+def test_vectors_without_components_are_left_out(spark):
+    table = spark.createDataFrame([(0, []), (1, [1.0]), (2, [2.0])], "vec_id long, embedding array<double>")
+    for search in (top_k_inner_product, nearest_neighbours):
+        assert {(row.query_id, row.vec_id) for row in search(table, table).collect()} == {(1, 2), (2, 1)}
+
+
 def test_neighbours_are_nearly_all_found(vectors):
     found = {}
     for row in nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20).collect():
