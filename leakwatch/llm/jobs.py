@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwatch.llm.ann import nearest_neighbours
+from leakwatch.llm.caps import near_duplicate_vectors
+from leakwatch.llm.chat import format_preferences
 from leakwatch.llm.linededup import drop_repeated_lines
 from leakwatch.llm.mixing import schedule
 from leakwatch.llm.packing import pack_documents
+from leakwatch.llm.periodic import collapse_periodic_runs
+from leakwatch.llm.prefix_trie import conversation_paths, ending_digests, prefix_tree
 from leakwatch.llm.quality import held_out, score_quality, train_quality_model
 from leakwatch.llm.sharding import SlotMap, shard_documents
 from leakwatch.llm.simhash import near_duplicates
@@ -91,3 +95,34 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def formatted_preferences(spark: SparkSession, root: str) -> DataFrame:
+    """Every rated pair of conversations as one prompt and two masked completions."""
+    turns = lambda side: F.transform(side, lambda one: F.struct(one.role.alias("role"), one.content.alias("text"))).alias(side)
+    return format_preferences(read(spark, root, "preference_pairs").select("pair_id", turns("chosen"), turns("rejected")))
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near duplicates of every vector among those with its label."""
+    return near_duplicate_vectors(read(spark, root, "embeddings"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each of ``docs``, and checksums of all runs and of the text without repeats."""
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(-run.length, run.start, run.period)))
+    line = lambda run: F.concat_ws(",", run.start, run.length, run.period)
+    return collapse_periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.col1")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.col1 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_tree(conversations: DataFrame) -> DataFrame:
+    """All beginnings that ``conversations`` (conv_id, turns) share, with a checksum of those that end at each."""
+    paths = conversation_paths(conversations).checkpoint()
+    return prefix_tree(paths).join(ending_digests(paths), "ends", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
