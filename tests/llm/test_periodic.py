@@ -32,7 +32,7 @@ def texts() -> list[str | None]:
             at, period = rng.randrange(size - 3), rng.randrange(1, 9)
             words = [words[i if i < at else min(size - 1, at + (i - at) % period)] for i in range(size)]
         out.append(rng.choice([" ", "\n", "  "]).join(words))
-    return out + [None, "", " \t\n", "é " * 3000, "a b " * 14, out[-1], " x y\fx y\vx y\rx y x y x y x"]
+    return out + [None, "", " \t\n", "é " * 3000, "a b " * 14, "a b c " * 5 + "d e " * 8 + "f " * 11, out[-1], " x y\fx y\vx y\rx y x y x y x"]
 
 
 def test_runs_equal_brute_force(spark):
