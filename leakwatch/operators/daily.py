@@ -31,15 +31,6 @@ def _amount(col: str = "leakage_amount") -> Column:
     return F.coalesce(F.col(col), dec("0.00"))
 
 
-def date_spine(transactions: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every UTC date from the earliest to the latest created_at of either table."""
-    days = (transactions.select(utc_date(F.col("created_at")).alias("d"))
-            .unionByName(findings.select(utc_date(F.col("created_at")).alias("d")))
-            .agg(F.min("d").alias("lo"), F.max("d").alias("hi")))
-    return days.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("report_date"))
-
-
 def _materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back."""
     path = work_path(df.sparkSession, "rollups", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -56,78 +47,6 @@ def _spine_of(*per_day: DataFrame) -> DataFrame:
         F.explode(F.sequence("lo", "hi")).alias("report_date"))
 
 
-def daily_totals(transactions: DataFrame) -> DataFrame:
-    t = transactions.withColumn("report_date", utc_date(F.col("created_at")))
-    return (t.where(F.col("report_date").isNotNull()).groupBy("report_date")
-            .agg(F.count(F.lit(1)).alias("total_transactions"),
-                 F.count_if(F.col("has_leakage") == F.lit(True))
-                 .alias("transactions_with_leakage"),
-                 F.sum(_amount()).cast(DAILY).alias("total_leakage_amount")))
-
-
-def daily_severity_counts(findings: DataFrame) -> DataFrame:
-    f = findings.withColumn("report_date", utc_date(F.col("created_at")))
-    return (f.where(F.col("report_date").isNotNull()).groupBy("report_date")
-            .agg(F.count(F.lit(1)).alias("total_findings"),
-                 *[F.count_if(F.col("severity") == s).alias(f"{s}_findings")
-                   for s in ["critical", "high", "medium", "low"]]))
-
-
-def daily_leakage_by_type(findings: DataFrame) -> DataFrame:
-    """Per date, a map of finding type (empty as ``unknown``) to count and amount."""
-    kind = F.when(F.coalesce(F.col("leakage_type"), F.lit("")) == "", F.lit("unknown")) \
-        .otherwise(F.col("leakage_type"))
-    per_type = (findings.withColumn("report_date", utc_date(F.col("created_at")))
-                .where(F.col("report_date").isNotNull())
-                .groupBy("report_date", kind.alias("kind"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(_amount()).cast(DAILY).alias("amt")))
-    return (per_type.groupBy("report_date")
-            .agg(F.map_from_entries(F.collect_list(F.struct(
-                F.col("kind"), F.struct(F.col("n").alias("count"),
-                                        F.col("amt").alias("amount")))))
-                 .alias("leakage_by_type")))
-
-
-def _leaking(transactions: DataFrame) -> DataFrame:
-    return (transactions.where(F.col("has_leakage") == F.lit(True))
-            .withColumn("report_date", utc_date(F.col("created_at")))
-            .where(F.col("report_date").isNotNull()))
-
-
-def _top_by_amount(leaking: DataFrame, key: str, alias: str) -> DataFrame:
-    per_key = (leaking.groupBy("report_date", key)
-               .agg(F.sum(_amount()).alias("_amt")))
-    return (per_key.groupBy("report_date")
-            .agg(F.min_by(F.col(key), F.struct(-F.col("_amt"), F.col(key))).alias(alias)))
-
-
-def daily_top_category_and_seller(transactions: DataFrame) -> DataFrame:
-    """Per date, the category and the seller with the largest leaked amount
-    among leaking transactions, ties to the smaller name."""
-    leaking = _leaking(transactions)
-    return (_top_by_amount(leaking, "category", "top_leakage_category")
-            .join(_top_by_amount(leaking, "seller_id", "top_leakage_seller"), "report_date"))
-
-
-def daily_top_sellers(transactions: DataFrame, k: int = 5) -> DataFrame:
-    """Per date, up to ``k`` sellers by leaked amount (ties by seller_id),
-    each with its leaking count. Only ``k`` rows per date are ever collected."""
-    per_seller = (_leaking(transactions).groupBy("report_date", "seller_id")
-                  .agg(F.count(F.lit(1)).alias("count"),
-                       F.sum(_amount()).cast(DAILY).alias("amount")))
-    rank = Window.partitionBy("report_date").orderBy(F.col("amount").desc(),
-                                                     F.col("seller_id").asc())
-    top = per_seller.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= k)
-    return (top.groupBy("report_date")
-            .agg(F.sort_array(F.collect_list(F.struct("_r", "seller_id", "count", "amount")))
-                 .alias("_top"))
-            .select("report_date",
-                    F.transform("_top", lambda e: F.struct(
-                        e["seller_id"].alias("seller_id"), e["count"].alias("count"),
-                        e["amount"].alias("amount"))).cast(T.ArrayType(SELLER_ENTRY))
-                    .alias("top_sellers")))
-
-
 # grouping_id() of each grouping set, columns (report_date, seller_id, category)
 # and (report_date, kind); a bit is set for each column aggregated away.
 _PER_DAY, _PER_SELLER, _PER_CATEGORY = 3, 1, 2
@@ -177,8 +96,20 @@ def daily_summary(transactions: DataFrame, findings: DataFrame,
     checkpoint, column pruning gives each piece its own copy of the rollup
     and the tables are scanned once per piece.
     """
-    ledger = _materialize(ledger_rollup(transactions), "ledger")
-    found = _materialize(findings_rollup(findings), "findings")
+    return summary_of_rollups(_materialize(ledger_rollup(transactions), "ledger"),
+                              _materialize(findings_rollup(findings), "findings"), spine, top_k)
+
+
+def merged_rollup(parts: DataFrame) -> DataFrame:
+    """The rollup of several loads from the rollups of each: all figures are sums."""
+    keys = [c for c in ("report_date", "seller_id", "category", "kind", "gid") if c in parts.columns]
+    return parts.groupBy(*keys).agg(*(F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in parts.columns
+                                      if c not in (*keys, "day", "load")))
+
+
+def summary_of_rollups(ledger: DataFrame, found: DataFrame, spine: DataFrame | None = None,
+                       top_k: int = 5) -> DataFrame:
+    """``daily_summary`` from the ``ledger_rollup`` and the ``findings_rollup`` of its rows."""
     if spine is None:
         spine = _spine_of(ledger.where(F.col("gid") == _PER_DAY),
                           found.where(F.col("gid") == _FINDINGS_PER_DAY))

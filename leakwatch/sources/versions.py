@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -14,6 +15,8 @@ from leakwatch.session import work_path
 from leakwatch.sources.tables import Store, table_path
 
 _LOG = "version long, name string, path string"
+# Names the folder in which changes last from one job to the next.
+TABLES_FOLDER = "spark.leakwatch.tables.dir"
 
 
 class ChangingStore(Store):
@@ -24,11 +27,17 @@ class ChangingStore(Store):
     every changed table. Readers see the version before or the one after,
     for all tables together; a change that fails leaves no trace in the log.
     One job at a time may change a store. Old folders stay for open readers.
+
+    Without ``folder``, the setting ``spark.leakwatch.tables.dir`` names it; where
+    that is unset too, the changes go to a new folder and concern no other job.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str | None = None):
         super().__init__(spark, root)
-        self.folder = folder or work_path(spark, "tables", uuid.uuid4().hex)
+        shared = spark.conf.get(TABLES_FOLDER, None)
+        if shared:  # tables of different roots lie apart
+            shared = posixpath.join(shared, hashlib.sha1(root.encode()).hexdigest()[:16])
+        self.folder = folder or shared or work_path(spark, "tables", uuid.uuid4().hex)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
@@ -48,16 +57,27 @@ class ChangingStore(Store):
             paths.setdefault(row.name, []).append(row.path)
         return last, paths
 
+    @property
+    def version(self) -> int:
+        """How many changes the tables have seen."""
+        return self._current()[0]
+
     def table(self, name: str) -> DataFrame:
         """A stored table, or another output that a job wrote, as it is now."""
         paths = self._current()[1].get(name) or [table_path(self.root, name)]
-        reader = self.spark.read
-        return (reader.schema(schemas.TABLES[name]) if name in schemas.TABLES else reader).parquet(*paths)
+        if name not in schemas.TABLES:
+            return self.spark.read.parquet(*paths)
+        # A table that is kept by day has the day as one more column.
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths).select(*schemas.TABLES[name].fieldNames())
+
+    def change(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
+               place: dict[str, str] | None = None) -> None:
+        """Replace whole tables and append rows to others, all in one step.
 
-    def change(self, replace: dict[str, DataFrame] | None = None,
-               append: dict[str, DataFrame] | None = None) -> None:
-        """Replace whole tables and append rows to others, all in one step."""
+        ``place`` names folders that a job keeps itself as the new place of a table.
+        """
         version, paths = self._current()
+        paths |= {name: [path] for name, path in (place or {}).items()}
         for changes, keep in ((replace or {}, False), (append or {}, True)):
             for name, rows in changes.items():
                 path = posixpath.join(self.folder, name, uuid.uuid4().hex)

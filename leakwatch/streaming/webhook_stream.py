@@ -20,7 +20,6 @@ import hashlib
 import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +33,8 @@ from leakwatch.operators import intake as itk
 from leakwatch.operators.outbox import alert_outbox
 from leakwatch.policy import CODED, Policy
 from leakwatch.session import work_path
-from leakwatch.sources.sinks import overwrite_partitions, read_table_at
+from leakwatch.sources.id_index import BUCKETS, IdIndex, LedgerIds, read_or_empty
+from leakwatch.sources.sinks import overwrite_partitions
 from leakwatch.sources.tables import read_table, table_path
 from leakwatch.sources.webhooks import transaction_objects
 
@@ -63,16 +63,11 @@ DAILY = T.StructType([T.StructField("window_start", T.TimestampType()),
                       T.StructField("total_transactions", T.LongType()),
                       T.StructField("transactions_with_leakage", T.LongType()),
                       T.StructField("total_leakage_amount", T.DecimalType(18, 2)), BATCH])
-ACCEPTED_IDS = T.StructType([T.StructField("id", T.StringType()),
-                             T.StructField("received_at", T.TimestampType()),
-                             T.StructField("payload_id", T.LongType()),
-                             T.StructField("position", T.IntegerType()), BATCH])
 DELIVERY = ("received_at", "payload_id", "position")
-DELIVERIES = T.StructType([T.StructField("id", T.StringType()),
-                           T.StructField("payload_id", T.LongType()),
-                           T.StructField("received_at", T.TimestampType()),
-                           T.StructField("position", T.IntegerType()),
-                           T.StructField("deliveries", T.LongType()), BATCH])
+# What later batches need to know of an accepted transaction.
+ACCEPTED_FIELDS = ("received_at timestamp, payload_id bigint, position int, created_at timestamp, "
+                   "has_leakage boolean, leakage_amount decimal(10,2)")
+DELIVERY_FIELDS = "payload_id bigint, received_at timestamp, position int, deliveries bigint"
 
 
 def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -100,26 +95,26 @@ def _latest(df: DataFrame, key: str) -> DataFrame:
 
 
 class StreamOutputs:
-    """The tables one streaming run writes, under one folder."""
+    """The tables one streaming run writes, under one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Ids are kept in ``buckets``; name more of them for a ledger of billions of rows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.folder = folder
         self.tables = {"accepted": ACCEPTED, "rejects": REJECTS, "findings": FINDINGS,
-                       "alerts": ALERTS, "daily": DAILY, "deliveries": DELIVERIES,
-                       "accepted_ids": ACCEPTED_IDS}
+                       "alerts": ALERTS, "daily": DAILY}
+        self.accepted_ids = IdIndex(spark, self.path("accepted_ids"), ACCEPTED_FIELDS, buckets)
+        self.deliveries = IdIndex(spark, self.path("deliveries"), DELIVERY_FIELDS, buckets)
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, name)
 
     def read(self, name: str) -> DataFrame:
         """The table, or an empty frame of its schema before its first write."""
-        try:
-            return read_table_at(self.spark, self.path(name), self.tables[name])
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-            return self.spark.createDataFrame([], self.tables[name])
+        return read_or_empty(self.spark, self.path(name), self.tables[name])
 
     def before(self, name: str, batch_id: int) -> DataFrame:
         return self.read(name).where(F.col("batch_id") < F.lit(batch_id))
@@ -138,7 +133,9 @@ class FindingsStream:
     """Intake, both validations, findings and alerts for each micro-batch.
 
     Rule tables are re-read for every batch, so a rule change applies from
-    the next batch on.
+    the next batch on. The ids of the ledger and of earlier batches are looked
+    up in their buckets, so a small batch reads little however long the
+    history is. The ledger's index takes in its new files when the stream starts.
     """
 
     def __init__(self, spark: SparkSession, root: str, outputs: StreamOutputs,
@@ -147,49 +144,51 @@ class FindingsStream:
         self.root = root
         self.out = outputs
         self.policy = policy
+        self.ledger_ids = LedgerIds(spark, outputs.path("ledger_ids"), outputs.buckets) \
+            .refresh(read_table(spark, root, "txn_ledger"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             # A no-data batch (run to advance the watermark) changes nothing.
             return
-        ledger = read_table(self.spark, self.root, "txn_ledger")
         pricing = read_table(self.spark, self.root, "pricing_rules")
         discount_rules = read_table(self.spark, self.root, "discount_rules")
-        earlier = _latest(self.out.before("accepted_ids", batch_id), "id")
-        # The intake result is cached for the writes below. The ids it was
-        # checked against live in their own table, written last, after the
-        # cache is released: a write to a path that a cached plan reads makes
-        # Spark refresh that plan mid-batch.
-        checked = itk.intake(batch, ledger, earlier).persist()
+        # Parsed deliveries and scored transactions are cached for the writes
+        # below. The ids they were checked against are written last, after
+        # the caches are released: a write to a path that a cached plan reads
+        # makes Spark refresh that plan mid-batch.
+        rows = itk.delivered_transactions(batch).persist()
+        buckets = self.out.accepted_ids.buckets_of(rows.where("reason is null"))
+        earlier = _latest(self.out.accepted_ids.lookup(buckets, before=batch_id), "id")
+        checked = itk.judge_deliveries(rows, self.ledger_ids.lookup(buckets), earlier)
+        accepted = itk.ledger_rows(itk.accepted_transactions(checked, DELIVERY))
+        scored = com.score_transactions(accepted, pricing, self.policy).persist()
         try:
-            accepted = itk.ledger_rows(itk.accepted_transactions(checked, DELIVERY))
-            scored = com.score_transactions(accepted, pricing, self.policy)
-            marked = com.mark_transactions(scored, F.current_timestamp())
-            self.out.write("accepted", marked, batch_id)
+            self.out.write("accepted", com.mark_transactions(scored, F.current_timestamp()), batch_id)
             self.out.write("rejects", itk.intake_rejects(checked), batch_id)
+            commission = com.commission_findings(scored, pricing, self.policy, scored=scored) \
+                .withColumn("source", F.lit("commission"))
+            discount = dsc.discount_findings(dsc.check_discounts(
+                dsc.ledger_discount_requests(scored), discount_rules, self.policy)) \
+                .drop("discount_code").withColumn("source", F.lit("discount"))
+            self.out.write("findings", fnd.as_stored_findings(commission.unionByName(discount),
+                                                              extra=("source",)), batch_id)
         finally:
-            checked.unpersist()
-
-        new = self.out.read("accepted").where(F.col("batch_id") == F.lit(batch_id))
-        commission = com.commission_findings(new, pricing, self.policy) \
-            .withColumn("source", F.lit("commission"))
-        discount = dsc.discount_findings(dsc.check_discounts(
-            dsc.ledger_discount_requests(new), discount_rules, self.policy)) \
-            .drop("discount_code").withColumn("source", F.lit("discount"))
-        stored = fnd.as_stored_findings(commission.unionByName(discount), extra=("source",))
-        self.out.write("findings", stored, batch_id)
+            scored.unpersist()
+            rows.unpersist()
         written = self.out.read("findings").where(F.col("batch_id") == F.lit(batch_id))
         self.out.write("alerts", alert_outbox(written.where(F.col("source") == "commission")),
                        batch_id)
-        self._restate_days(new, batch_id)
-        self.out.write("accepted_ids", new.select("id", *DELIVERY), batch_id)
+        new = self.out.read("accepted").where(F.col("batch_id") == F.lit(batch_id))
+        self._restate_days(new, earlier, batch_id)
+        self.out.accepted_ids.write(new.select("id", *DELIVERY, "created_at", "has_leakage", "leakage_amount"),
+                                    batch_id)
 
-    def _restate_days(self, new: DataFrame, batch_id: int) -> None:
+    def _restate_days(self, new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
         """Add this batch's transactions to the running per-day totals, take off
-        those they replace, and write the new totals of every day touched."""
-        columns = ["id", "created_at", "has_leakage", "leakage_amount", "batch_id"]
-        replaced = _latest(self.out.before("accepted", batch_id).select(*columns)
-                           .join(new.select("id"), "id", "left_semi"), "id")
+        those of ``earlier`` that they replace, and write the new totals of every day touched."""
+        columns = ["created_at", "has_leakage", "leakage_amount"]
+        replaced = earlier.join(new.select("id"), "id", "left_semi").select(*columns)
         changes = new.select(*columns, F.lit(1).alias("sign")) \
             .unionByName(replaced.withColumn("sign", F.lit(-1)))
         leaking = F.when(F.col("has_leakage"), F.col("sign"))
@@ -226,13 +225,13 @@ class DedupStream:
         first = F.struct("received_at", "payload_id", "position")
         delta = ids.groupBy("id").agg(F.min(first).alias("_first"),
                                       F.count(F.lit(1)).alias("_n"))
-        prior = _latest(self.out.before("deliveries", batch_id), "id") \
+        prior = _latest(self.out.deliveries.lookup(self.out.deliveries.buckets_of(delta), before=batch_id), "id") \
             .select("id", F.struct("received_at", "payload_id", "position").alias("_prior"),
                     F.col("deliveries").alias("_before"))
         merged = delta.join(prior, "id", "left")
         best = F.when(F.col("_prior").isNull() | (F.col("_first") < F.col("_prior")),
                       F.col("_first")).otherwise(F.col("_prior"))
-        self.out.write("deliveries", merged.select(
+        self.out.deliveries.write(merged.select(
             "id", best.payload_id.alias("payload_id"), best.received_at.alias("received_at"),
             best.position.alias("position"),
             (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_n")).alias("deliveries")),
@@ -297,7 +296,7 @@ def run_dedup_stream(spark: SparkSession, root: str, source: str | None = None,
 
 def findings_result(out: StreamOutputs) -> DataFrame:
     """The findings of each transaction as last accepted."""
-    current = out.read("accepted_ids").groupBy(F.col("id").alias("transaction_id")) \
+    current = out.accepted_ids.read().groupBy(F.col("id").alias("transaction_id")) \
         .agg(F.max("batch_id").alias("batch_id"))
     return out.read("findings").join(current, ["transaction_id", "batch_id"], "left_semi") \
         .select("transaction_id", "leakage_type", "severity", "leakage_amount")
@@ -311,5 +310,5 @@ def daily_totals_result(out: StreamOutputs) -> DataFrame:
 
 
 def dedup_result(out: StreamOutputs) -> DataFrame:
-    return _latest(out.read("deliveries"), "id").select(
+    return _latest(out.deliveries.read(), "id").select(
         "id", "payload_id", "received_at", "deliveries")

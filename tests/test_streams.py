@@ -14,6 +14,7 @@ from leakwatch.operators import findings as fnd
 from leakwatch.operators import intake as itk
 from leakwatch.functions.timeutil import utc_day_start
 from leakwatch.policy import CODED
+from leakwatch.sources.id_index import IdIndex, LedgerIds
 from leakwatch.sources.tables import Store
 from leakwatch.streaming import webhook_stream as ws
 from tests import brute
@@ -133,3 +134,38 @@ def test_stream_equals_batch_on_odd_rows(spark, odd, tmp_path):
     want = [(a, b, c, d if d is not None else Decimal("0.00"))
             for a, b, c, d in _rows(_batch_daily(spark, odd))]
     assert got == want
+
+
+def test_small_batch_reads_few_buckets_and_no_ledger(spark, sf001, tmp_path, monkeypatch):
+    out = ws.StreamOutputs(spark, str(tmp_path))
+    handler = ws.FindingsStream(spark, sf001, out)
+    batch = Store(spark, sf001).txn_payloads.where(F.col("endpoint") == "transaction").dropDuplicates(["payload_id"])
+    handler.process(batch, 0)
+    before = _rows(ws.daily_totals_result(out))
+    read, lookups = ws.read_table, []
+    monkeypatch.setattr(ws, "read_table", lambda spark, root, name: None if name == "txn_ledger" else read(spark, root, name))
+
+    def watched(index, buckets, before=None, lookup=IdIndex.lookup):
+        rows = lookup(index, buckets, before)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        lookups.append(buckets)
+        return rows
+
+    monkeypatch.setattr(IdIndex, "lookup", watched)
+    first = itk.delivered_transactions(batch).where("reason is null").orderBy("payload_id").first()
+    handler.process(batch.where(F.col("payload_id") == first.payload_id), 1)
+    assert len(lookups) == 2 and all(0 < len(buckets) <= 5 for buckets in lookups)
+    assert _rows(ws.daily_totals_result(out)) == before  # the same delivery again takes its own place
+
+
+def test_ledger_index_takes_in_new_files_only(spark, tmp_path):
+    ids = lambda low, high: spark.range(low, high).selectExpr("concat('t', id) AS id")
+    path, index = str(tmp_path / "ledger"), LedgerIds(spark, str(tmp_path / "index"), buckets=4)
+    ids(0, 50).write.parquet(path)
+    assert index.refresh(spark.read.parquet(path)).read().count() == 50
+    ids(50, 70).write.mode("append").parquet(path)
+    held = index.refresh(spark.read.parquet(path)).read()
+    assert held.count() == 70 and held.select("id").distinct().count() == 70
+    ids(0, 10).write.mode("overwrite").parquet(path)
+    assert index.refresh(spark.read.parquet(path)).read().count() == 10
