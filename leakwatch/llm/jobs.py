@@ -15,6 +15,7 @@ from leakwatch.llm.linededup import drop_repeated_lines
 from leakwatch.llm.mixing import schedule
 from leakwatch.llm.packing import pack_documents
 from leakwatch.llm.periodic import collapse_periodic_runs
+from leakwatch.llm.preferences import preference_pairs as clean_pairs
 from leakwatch.llm.prefix_trie import conversation_paths, ending_digests, prefix_tree
 from leakwatch.llm.quality import held_out, score_quality, train_quality_model
 from leakwatch.llm.sharding import SlotMap, shard_documents
@@ -103,6 +104,11 @@ def formatted_preferences(spark: SparkSession, root: str) -> DataFrame:
     return format_preferences(read(spark, root, "preference_pairs").select("pair_id", turns("chosen"), turns("rejected")))
 
 
+def preference_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Rated pairs without copies and contradictions."""
+    return clean_pairs(read(spark, root, "preference_pairs"))
+
+
 def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near duplicates of every vector among those with its label."""
     return near_duplicate_vectors(read(spark, root, "embeddings"))

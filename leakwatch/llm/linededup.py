@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakwatch.llm.scratch import shuffle_files_removed
+from leakwatch.llm.tokens import runs_of
 
 # Counts of words are kept by the hash of the word, in so many counters.
 _COUNTERS = 1 << 18
@@ -55,6 +56,11 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(batch: pa.RecordBatch):
     """(doc_ids, text bytes with a line feed after each, first byte of each text) of some rows."""
+    for run in runs_of(batch):
+        yield from _joined(run)
+
+
+def _joined(batch: pa.RecordBatch):
     ids, texts, start = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), 0
     held, size = [], 0
     for i, text in enumerate(texts):
@@ -283,18 +289,29 @@ def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _sharing_a_word(firsts: DataFrame, probes: DataFrame) -> DataFrame:
-    """The lines of ``firsts`` with a prefix word that one of ``probes`` has, and a few more."""
+    """The lines of ``firsts`` with a prefix word that one of ``probes`` has, and a few more.
+
+    Of their prefixes only those words stay, with their ``places``, so a long
+    line takes no part in lists that no probe is in.
+    """
     held = firsts.sparkSession.sparkContext.broadcast(_bitmap(probes.select(
         F.explode("prefix").alias("word")).select(F.col("word").bitwiseAND(F.lit(_BITMAP_BITS - 1)).alias("bit"))))
 
     def passed(batches):
         for batch in batches:
-            words = batch.column("prefix")
-            hits = np.append(0, np.cumsum(_marked(held.value, words.flatten().to_numpy())))
-            ends = np.asarray(words.offsets) - words.offsets[0].as_py()
-            yield batch.filter(pa.array(hits[ends[1:]] > hits[ends[:-1]]))
+            column = batch.column("prefix")
+            ends = np.asarray(column.offsets) - column.offsets[0].as_py()
+            words = column.flatten().to_numpy()
+            marked = _marked(held.value, words)
+            hits = np.append(0, np.cumsum(marked))[ends]
+            places = np.arange(len(words), dtype=np.int32) - np.repeat(ends[:-1], np.diff(ends)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(hits.astype(np.int32), pa.array(x[marked])) for x in (words, places)]
+            rest = [c for c in batch.schema.names if c != "prefix"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), *lists], [*rest, "prefix", "places"]) \
+                .filter(pa.array(hits[1:] > hits[:-1]))
 
-    return firsts.mapInArrow(passed, firsts.schema)
+    return firsts.select("doc_id", "line", "size", "odd_low", "odd_high", "prefix").mapInArrow(
+        passed, "doc_id long, line int, size int, odd_low long, odd_high long, prefix array<int>, places array<int>")
 
 
 def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float, width: int = 2) -> DataFrame:
@@ -309,14 +326,14 @@ def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float,
     parts = _list_parts(firsts.select(F.explode("prefix").alias("word")), "parts").checkpoint()
     longest = parts.agg(F.max("parts")).first()[0] or 1
     while True:
-        rows = firsts.withColumn("probe", F.lit(True))
+        rows, placed = firsts.withColumn("probe", F.lit(True)), F.posexplode("prefix").alias("place", "word")
         if undecided is not None:
             probes = firsts.join(undecided, ["doc_id", "line"], "left_semi")
             near = _sharing_a_word(firsts, probes)
             rows = near.join(undecided.withColumn("probe", F.lit(True)), ["doc_id", "line"], "left") \
                 .fillna(False, "probe")
-        postings = rows.select("doc_id", "line", "size", "odd_low", "odd_high", "probe",
-                               F.posexplode("prefix").alias("place", "word"))
+            placed = F.inline(F.arrays_zip(F.col("places").alias("place"), F.col("prefix").alias("word")))
+        postings = rows.select("doc_id", "line", "size", "odd_low", "odd_high", "probe", placed)
         if longest > 1:
             lists = _in_parts(postings, parts, before, parts_tried)
         else:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leakwatch.llm.tokens import runs_of
+
 # Kinds of bytes; what belongs to none of them is a letter or a control character.
 _KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b"\t\r\v\f",
           b".", b",", b"'\"`", b";:", b"!?", b"()[]{}", b"|/\\_", b"#$%&*+<=>@^~", b"-")
@@ -109,7 +112,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 1
         .union(pick(texts.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()), False))
 
     def measured(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(map(runs_of, batches)):
             rows = [text_features(text).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("good"), pa.array(rows, pa.binary())],
                                              ["doc_id", "good", "features"])
@@ -132,7 +135,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts are scored like any text without words.
     """
     def scored(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(map(runs_of, batches)):
             features = np.array([text_features(text) for text in batch.column("text").to_pylist()]) \
                 .reshape(-1, _PAIRS + _STATS)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.score(features))], ["row", "score"])

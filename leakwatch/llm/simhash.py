@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from leakwatch.llm.components import connected_components
+from leakwatch.llm.tokens import runs_of
 
 _SEED = 42
 _BYTES = 8
@@ -42,7 +43,7 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
     def hashed(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(map(runs_of, batches)):
             bits = np.array([fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()],
                             np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.int64())],
