@@ -3,6 +3,8 @@
     python -m leakwatch list
     python -m leakwatch run commission_validation --root /data/ledger --out /data/out/cv
     python -m leakwatch run daily_report --root /data/ledger --show 20
+    python -m leakwatch sql "SELECT count(*) FROM transactions WHERE seller_id = :seller" \\
+        --root /data/ledger --value seller=seller_1042
 """
 
 from __future__ import annotations
@@ -11,11 +13,13 @@ import argparse
 import inspect
 import sys
 
-from leakwatch.plans import (cycle, ingest, insights, notify, reports, scheduled, streams,
-                             upkeep, validation)
+from leakwatch.plans import (access, changes, claims, cycle, ingest, insights, notify, reports,
+                             scheduled, spelling, stored_days, streams, upkeep, validation)
 from leakwatch.session import build_session
 
-MODULES = [validation, ingest, scheduled, cycle, streams, reports, upkeep, notify, insights]
+# Jobs that change tables come last: of two jobs with one name, that is the one to run.
+MODULES = [validation, ingest, scheduled, cycle, streams, reports, upkeep, notify, insights, claims,
+           spelling, access, stored_days, changes]
 
 
 def jobs() -> dict:
@@ -44,6 +48,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    sql = sub.add_parser("sql", help="run one SQL statement over the tables and views")
+    sql.add_argument("statement")
+    sql.add_argument("--value", action="append", default=[], metavar="NAME=TEXT", help="a value that the statement names as :NAME")
+    for name, kind, text in (("--root", str, "folder of the stored tables"), ("--out", str, "write the result here as Parquet"),
+                             ("--show", int, "print this many rows"), ("--master", str, "Spark master, e.g. local[8]")):
+        sql.add_argument(name, type=kind, help=text, required=name == "--root")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
@@ -51,10 +61,13 @@ def main(argv: list[str] | None = None) -> int:
             doc = (registry[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in registry:
+    if args.command == "run" and args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m leakwatch list'")
     spark = build_session(master=args.master)
-    result = registry[args.job](spark, args.root)
+    if args.command == "sql":
+        result = access.sql_access(spark, args.root, args.statement, dict(value.split("=", 1) for value in args.value))
+    else:
+        result = registry[args.job](spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:

@@ -147,9 +147,7 @@ def commission_evidence() -> Column:
             F.concat(plain_number_text(F.col("commission_base")), F.lit(" x "),
                      plain_number_text(F.col("rule.base_take_rate")), F.lit("% = $"),
                      money_text(F.col("expected_commission"))).alias("expected"),
-            F.concat(plain_number_text(F.col("gross_amount")), F.lit(" x "),
-                     plain_number_text(F.coalesce(F.col("commission_rate"), F.lit(Decimal(0)))),
-                     F.lit("% = $"), money_text(F.col("commission_amount"))).alias("actual"),
+            F.concat(F.lit("$"), money_text(F.col("commission_amount")), F.lit(" charged")).alias("actual"),
             F.concat(F.lit("$"), money_text(F.col("gap"))).alias("difference"),
         ).alias("calculation"),
     ), {"ignoreNullFields": "false"})

@@ -82,6 +82,30 @@ def upsert_pricing_rules(rules: DataFrame, updates: DataFrame,
     return updated.unionByName(added), rejected
 
 
+def rules_over_time(rules: DataFrame, updates: DataFrame, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pricing rules of every period between submitted changes, and the transactions keyed to theirs.
+
+    A period begins with each time of submission; the one before all of them
+    has the stored rules. Both results carry the number of the period before
+    the category, so any check that looks rules up by category finds those in
+    force at the sale. All periods are merged in one pass. There are as many
+    copies of the rules as periods, and both tables are small; the times, one
+    a change, are the only values that pass through the driver.
+    """
+    valid = updates.where(pricing_update_rejects().isNull() & F.col("submitted_at").isNotNull())
+    times = [row[0] for row in valid.select(F.unix_micros("submitted_at")).distinct().orderBy(F.unix_micros("submitted_at")).collect()]
+    starts = F.array(*map(F.lit, times)).cast("array<bigint>")
+    keyed = lambda period: F.concat(period.cast("string"), F.lit("|"), F.col("category"))
+    periods = lambda first: F.explode(F.sequence(first, F.lit(len(times)))).alias("period")
+    number = lambda at: F.size(F.filter(starts, lambda start: start <= F.unix_micros(at)))
+    merged, _ = upsert_pricing_rules(
+        rules.select("*", periods(F.lit(0))).withColumn("category", keyed(F.col("period"))).drop("period"),
+        valid.select("*", periods(number("submitted_at"))).withColumn("category", keyed(F.col("period"))).drop("period"),
+        F.lit(None).cast("timestamp"))
+    sold = F.when(F.col("created_at").isNotNull(), number("created_at")).otherwise(0)
+    return merged, transactions.withColumn("category", keyed(sold))
+
+
 def discount_update_rejects() -> Column:
     kind = F.col("discount_type")
     value = F.col("discount_value")

@@ -134,6 +134,9 @@ DEFAULTS = {
     "txn_ledger": {"is_free_trial": False, "has_leakage": False, "leakage_amount": "0.00",
                    "created_at": "as_of"},
     "leakage_findings": {"status": "detected", "created_at": "as_of"},
+    "daily_leakage_summary": {"total_transactions": 0, "transactions_with_leakage": 0, "total_leakage_amount": "0.00",
+                              "total_findings": 0, "critical_findings": 0, "high_findings": 0, "medium_findings": 0,
+                              "low_findings": 0, "created_at": "as_of"},
 }
 
 

@@ -10,6 +10,7 @@ from leakwatch.functions.money import cents
 from leakwatch.functions.timeutil import utc_ts
 from leakwatch.operators import claims
 from leakwatch.operators import commission as com
+from leakwatch.operators import intake as itk
 from leakwatch.operators import maintenance as mnt
 from leakwatch.operators import recovery as rec
 from leakwatch.plans.validation import COMMISSION_VALIDATION_SQL
@@ -51,6 +52,20 @@ def rule_change_impact(spark: SparkSession, root: str, as_of: str = PERIOD_END)
                                   for when in ("before", "after")))
 
 
+def sale_time_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Commission findings of old and newly delivered sales under the pricing rules of their own time.
+
+    A submitted change counts from its submission on, so it alters no result of
+    an earlier sale. Sales without a time are checked by the stored rules.
+    """
+    s = Store(spark, root)
+    new = itk.ledger_rows(itk.accepted_transactions(itk.intake(s.txn_payloads, s.txn_ledger)))
+    rules, priced = mnt.rules_over_time(s.pricing_rules, s.pricing_rule_updates, s.txn_ledger.unionByName(new))
+    return com.score_transactions(priced, rules).where(F.col("leakage_type").isNotNull()).select(
+        F.col("id").alias("transaction_id"), "leakage_type", "severity", cents(F.col("leak")).alias("leakage_amount"),
+        F.col("rule.base_take_rate").cast(T.DecimalType(5, 2)).alias("base_take_rate"))
+
+
 def refused_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every refused change of a finding's status, a pricing rule or a discount code, with the reason."""
     s = Store(spark, root)

@@ -41,9 +41,9 @@ def _date_minus(as_of: str, days: int):
     return (as_datetime(as_of) - timedelta(days=days)).date()
 
 
-def active_high_value_findings(spark: SparkSession, root: str) -> DataFrame:
+def active_high_value_findings(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Open critical and high findings with the transaction's seller and category."""
-    s = Store(spark, root)
+    s = store or Store(spark, root)
     open_urgent = s.leakage_findings.where(
         F.col("status").isin("detected", "investigating")
         & F.col("severity").isin("critical", "high"))
@@ -54,9 +54,10 @@ def active_high_value_findings(spark: SparkSession, root: str) -> DataFrame:
             .orderBy(F.col("leakage_amount").desc_nulls_first()))
 
 
-def recent_daily_stats(spark: SparkSession, root: str, as_of: str = PERIOD_END) -> DataFrame:
+def recent_daily_stats(spark: SparkSession, root: str, as_of: str = PERIOD_END,
+                       store: Store | None = None) -> DataFrame:
     """The last thirty days of stored daily summaries, newest first."""
-    s = Store(spark, root)
+    s = store or Store(spark, root)
     return (s.daily_leakage_summary
             .where(F.col("report_date") >= F.lit(_date_minus(as_of, 30)))
             .select("report_date", "total_transactions", "transactions_with_leakage",

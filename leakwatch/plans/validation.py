@@ -88,8 +88,8 @@ def example_custom_rules() -> tuple[com.CustomRule, ...]:
     """Two sample extensions of the commission chain.
 
     ``above_maximum_price``: a price over the rule's maximum, whose leaked
-    commission is the gap; ``missing_rate``: a short commission booked
-    without a stated rate.
+    commission is the gap; ``large_sale_short``: a short commission on a sale
+    of 500 or more that no other rule explains.
     """
     return (
         com.CustomRule(
@@ -100,11 +100,11 @@ def example_custom_rules() -> tuple[com.CustomRule, ...]:
             description=F.concat(F.lit("Price above the category maximum of $"),
                                  F.col("rule.maximum_price").cast("string"))),
         com.CustomRule(
-            leakage_type="missing_rate",
-            condition=F.col("has_gap") & F.col("commission_rate").isNull(),
+            leakage_type="large_sale_short",
+            condition=F.col("has_gap") & (F.col("gross_amount") >= 500),
             severity="medium",
             amount=F.col("gap"),
-            description=F.lit("Commission short and no rate stated")),
+            description=F.lit("Commission short on a large sale")),
     )
 
 
@@ -400,14 +400,14 @@ SELECT id AS transaction_id,
        WHEN coalesce(commission_rate, 0) < base_take_rate THEN 'wrong_rate'
        WHEN gross_amount < minimum_price THEN 'underpriced'
        WHEN gross_amount > maximum_price THEN 'above_maximum_price'
-       WHEN commission_rate IS NULL THEN 'missing_rate'
+       WHEN gross_amount >= 500 THEN 'large_sale_short'
        ELSE 'unknown' END AS leakage_type,
   CASE WHEN commission_amount = 0 THEN 'critical'
        WHEN coalesce(commission_rate, 0) < base_take_rate
          THEN CASE WHEN gap > 50 THEN 'high' ELSE 'medium' END
        WHEN gross_amount < minimum_price THEN 'medium'
        WHEN gross_amount > maximum_price THEN 'high'
-       WHEN commission_rate IS NULL THEN 'medium'
+       WHEN gross_amount >= 500 THEN 'medium'
        ELSE 'low' END AS severity,
   CAST(round(gap, 2) AS DECIMAL(10,2)) AS leakage_amount,
   CAST(round(expected, 2) AS DECIMAL(10,2)) AS expected_amount,

@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from leakwatch.operators import commission as com
+from leakwatch.operators import intake as itk
+from leakwatch.operators import maintenance as mnt
 from leakwatch.plans import claims, validation
 from leakwatch.sources.tables import Store
 from tests.oracle import assert_same_rows
@@ -30,3 +33,25 @@ def test_refused_changes_carry_their_reasons(spark, sf001):
                    ("pricing_rule", "rate_out_of_range"), ("discount_rule", "unknown_type"),
                    ("discount_rule", "value_out_of_range")}
     assert {feed for feed, _ in got} == {"finding", "pricing_rule", "discount_rule"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_sales_are_checked_by_the_rules_of_their_time(spark, request, folder):
+    """Against one merge of the rules, and one check, for each period between submissions."""
+    s = Store(spark, request.getfixturevalue(folder))
+    new = itk.ledger_rows(itk.accepted_transactions(itk.intake(s.txn_payloads, s.txn_ledger)))
+    sales = s.txn_ledger.unionByName(new).checkpoint()
+    updates = s.pricing_rule_updates.where("base_take_rate is not null")
+    times = sorted(row[0] for row in updates.select("submitted_at").distinct().collect())
+    expected = None
+    for start, end in zip([None, *times], [*times, None]):
+        own = sales.where(F.coalesce(F.lit(True) if start is None else F.col("created_at") >= start, F.lit(False))
+                          & F.coalesce(F.lit(True) if end is None else F.col("created_at") < end, F.lit(start is None)))
+        if own.limit(1).count():
+            rules, _ = mnt.upsert_pricing_rules(s.pricing_rules, updates.where(F.col("submitted_at") <= start)
+                                                if start else updates.where("false"), F.lit(None).cast("timestamp"))
+            found = com.score_transactions(own, rules.checkpoint()).where("leakage_type is not null").select(
+                "id", "leakage_type", "severity", F.round("leak", 2).alias("leak"), "rule.base_take_rate")
+            expected = found if expected is None else expected.union(found)
+    got = claims.sale_time_findings(spark, s.root).collect()
+    assert len(got) > 100 and sorted(map(tuple, got)) == sorted(map(tuple, expected.collect()))

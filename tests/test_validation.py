@@ -28,3 +28,8 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     n = assert_same_rows(job(spark, root), root, sql)
     assert n > 0
+
+
+def test_both_sample_rules_find_something(spark, sf01):
+    kinds = {row[0] for row in v.custom_rules(spark, sf01).select("leakage_type").distinct().collect()}
+    assert {rule.leakage_type for rule in v.example_custom_rules()} <= kinds
