@@ -186,6 +186,16 @@ def test_shards_are_even_and_gapless(spark, docs, tmp_path):
         assert sorted(row.place for row in rows if row.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
 
 
+def test_a_stored_map_is_edited(spark, docs, tmp_path):
+    slot_map = SlotMap(spark, str(tmp_path / "slots"))
+    first = {row.row.doc_id: row.shard for row in shard_documents(docs, 4, slot_map).collect()}
+    assert {row.row.doc_id: row.shard for row in shard_documents(docs, 4, slot_map).collect()} == first
+    grown = {row.row.doc_id: row.shard for row in shard_documents(docs, 5, slot_map).collect()}
+    assert slot_map.latest()[0] == 4 and 4 in grown.values()
+    moved = [shard for doc_id, shard in grown.items() if shard != first[doc_id]]
+    assert len(moved) < len(first) / 2
+
+
 def test_growing_moves_slots_into_the_new_shard_only():
     loads = np.random.default_rng(1).integers(50, 60, 4096).astype(float)
     before = rebalance(np.arange(4096) % 8, loads, 8)
