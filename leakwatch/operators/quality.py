@@ -6,7 +6,7 @@ jobs and split rows instead of refusing them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leakwatch.functions.sizing import bounded_broadcast
@@ -125,6 +125,22 @@ def check_constraints(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
             checked.where(F.size("violations") > 0))
 
 
+def store_checked(df: DataFrame, table: str, path: str) -> dict[str, int]:
+    """Write ``df`` to ``path``, rows that keep the table's constraints apart from those that break one.
+
+    They lie in the folders ``valid=true`` and ``valid=false``, the latter with
+    their ``violations``. Spark counts the rows and each broken rule while it
+    writes; returns those counts by rule, and all rows as ``rows``.
+    """
+    rules = constraint_checks(table)
+    seen = Observation()
+    broken = {name: F.count_if(F.coalesce(failed, F.lit(False))).alias(name) for name, failed in rules}
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *broken.values()) \
+        .withColumn("violations", _violations(rules)).withColumn("valid", F.size("violations") == 0) \
+        .write.partitionBy("valid").parquet(path)
+    return seen.get
+
+
 # Column defaults of the stored tables; ``None`` means NULL, "as_of" the load time.
 DEFAULTS = {
     "pricing_rules": {"minimum_price": "0.00", "is_active": True, "created_at": "as_of",

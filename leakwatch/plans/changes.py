@@ -7,6 +7,8 @@ one, a new folder under the shared checkpoint folder is used.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from leakwatch.functions.timeutil import as_datetime, utc_ts
 from leakwatch.operators import intake as itk
 from leakwatch.operators import maintenance as mnt
+from leakwatch.operators import quality
 from leakwatch.operators import recovery as rec
 from leakwatch.policy import CODED
 from leakwatch.sources.versions import ChangingStore
@@ -64,6 +67,24 @@ def advance_status(spark: SparkSession, root: str, folder: str | None = None) ->
     return moved
 
 
+def check_references(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store findings with and without their transaction apart, as ``checked_findings``; returns each one's state."""
+    s = ChangingStore(spark, root, folder)
+    s.change(replace={"checked_findings": quality.check_references(s.leakage_findings, s.txn_ledger)}, split="valid")
+    return s.table("checked_findings").select("id", "transaction_id", F.col("valid").cast("boolean").alias("valid"))
+
+
+def constraint_violations(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How many rows of each stored table break each of its constraints; the rows are stored apart."""
+    s, counts = ChangingStore(spark, root, folder), []
+    for name in ("txn_ledger", "leakage_findings", "pricing_rules", "discount_rules"):
+        path = posixpath.join(s.folder, "checked", f"{name}-{uuid.uuid4().hex}")
+        seen = quality.store_checked(s.table(name), name, path)
+        s.change(place={f"checked_{name}": path})
+        counts += [(name, rule, seen["rows"], n) for rule, n in seen.items() if rule != "rows"]
+    return spark.createDataFrame(counts, "table_name string, rule string, total_rows long, violations long")
+
+
 def upsert_pricing_rules(spark: SparkSession, root: str, folder: str | None = None,
                          as_of: str = PERIOD_END) -> DataFrame:
     """Merge the submitted pricing changes into the rules and list the refused ones."""

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakwatch.functions.timeutil import utc_date, utc_ts
+from leakwatch.functions.timeutil import utc_date, utc_day_start, utc_ts
 from leakwatch.operators import commission as com
 from leakwatch.operators import daily
 from leakwatch.operators import discounts as dsc
@@ -67,7 +67,14 @@ def run_cycle(spark: SparkSession, root: str, folder: str, as_of: str = PERIOD_E
     ledger = s.txn_ledger.unionByName(new.drop("expected_commission", "expected_rate"))
     findings = stored.unionByName(new_findings)
     days = new.select(utc_date(F.col("created_at")).alias("report_date")).distinct()
-    summary = daily.daily_summary(ledger, findings, spine=days)
+    bounds = new.agg(F.min("created_at").alias("first"), F.max("created_at").alias("last")).first()
+    if bounds.first:  # both tables are read for the days between only
+        day = F.expr("INTERVAL 1 DAY")
+        within = (F.col("created_at") >= utc_day_start(F.lit(bounds.first))) \
+            & (F.col("created_at") < utc_day_start(F.lit(bounds.last)) + day)
+        summary = daily.daily_summary(ledger.where(within), findings.where(within), spine=days)
+    else:
+        summary = daily.daily_summary(new.drop("expected_commission", "expected_rate"), new_findings, spine=days)
     save_daily_summary(summary, paths["daily_summary"])
     report_outbox(spark.read.parquet(paths["daily_summary"])) \
         .write.mode("overwrite").parquet(paths["digests"])

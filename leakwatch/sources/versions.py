@@ -71,10 +71,11 @@ class ChangingStore(Store):
         return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths).select(*schemas.TABLES[name].fieldNames())
 
     def change(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
-               place: dict[str, str] | None = None) -> None:
+               place: dict[str, str] | None = None, split: str | None = None) -> None:
         """Replace whole tables and append rows to others, all in one step.
 
-        ``place`` names folders that a job keeps itself as the new place of a table.
+        ``place`` names folders that a job keeps itself as the new place of a
+        table; ``split`` names a column by whose values the rows lie in folders apart.
         """
         version, paths = self._current()
         paths |= {name: [path] for name, path in (place or {}).items()}
@@ -83,7 +84,7 @@ class ChangingStore(Store):
                 path = posixpath.join(self.folder, name, uuid.uuid4().hex)
                 if name in schemas.TABLES:
                     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields])
-                rows.write.parquet(path)
+                (rows.write.partitionBy(split) if split else rows.write).parquet(path)
                 before = paths.get(name) or ([table_path(self.root, name)] if name in schemas.TABLES else [])
                 paths[name] = [*before, path] if keep else [path]
         rows = [(version + 1, name, path) for name, held in paths.items() for path in held]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leakwatch.plans import changes, upkeep
+from leakwatch.sources.tables import Store
 from leakwatch.sources.versions import ChangingStore
 from tests.oracle import assert_same_rows
 
@@ -44,3 +45,18 @@ def test_status_changes_reach_the_stored_findings(spark, sf001, tmp_path):
                                   "reset_discount_uses", "reopen_findings", "apply_retention"])
 def test_changed_tables_match_reference_sql(spark, odd, name):
     assert_same_rows(getattr(changes, name)(spark, odd), odd, getattr(upkeep, name.upper() + "_SQL"))
+
+
+def test_findings_without_their_transaction_are_stored_apart(spark, odd, tmp_path):
+    found = changes.check_references(spark, odd, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, upkeep.check_references(spark, odd).collect()))
+    folders = {part for file in found.inputFiles() for part in file.split("/") if part.startswith("valid=")}
+    assert folders == {"valid=true", "valid=false"}
+
+
+def test_constraints_of_the_stored_tables(spark, odd, tmp_path):
+    found = {(row.table_name, row.rule): row.violations for row in changes.constraint_violations(spark, odd, str(tmp_path)).collect()}
+    ledger = Store(spark, odd).txn_ledger
+    assert found["txn_ledger", "gross_amount_negative"] == ledger.where("gross_amount < 0").count()
+    assert found["leakage_findings", "status_unknown"] == Store(spark, odd).leakage_findings.where(
+        "status not in ('detected', 'investigating', 'recovering', 'recovered', 'written_off')").count()

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from leakwatch.functions.ordering import global_rank
 from leakwatch.functions.timeutil import utc_ts
-from leakwatch.operators import daily, quality
+from leakwatch.operators import daily, discounts, quality
 from leakwatch.operators import intake as itk
 from leakwatch.schemas import TRANSACTIONS
+from leakwatch.sources.tables import Store
 
 T0 = datetime(2024, 3, 10, 12, 0, tzinfo=timezone.utc)
 
@@ -90,3 +91,25 @@ def test_scan_reads_json_and_csv_copies(spark, sf001, tmp_path):
     for fmt in ("json", "csv"):
         got = scan_table(spark, str(tmp_path), "discount_rules", where="is_active", fmt=fmt)
         assert sorted(map(tuple, got.collect())) == want, fmt
+
+
+def test_undated_uses_of_a_code_spread_over_ranges(spark, monkeypatch):
+    # Made-up redemptions, most without a time.
+    monkeypatch.setattr(discounts, "_UNDATED_RANGES", 10)
+    rows = [(f"t{i * 7919 % 3000:04d}", "SAVE", None if i % 10 else datetime(2024, 1, 1, 0, i % 60)) for i in range(3000)]
+    uses = spark.createDataFrame(rows, "id string, discount_code string, created_at timestamp")
+    rules = spark.createDataFrame([(1, "SAVE", 5, 100, True)], "id long, code string, current_uses int, max_uses int, is_active boolean")
+    order = sorted(rows, key=lambda row: (row[2] is None, row[2] or datetime.min, row[0]))
+    found = {row.transaction_id: row.uses_before for row in discounts.running_discount_uses(uses, rules).collect()}
+    assert found == {row[0]: 5 + i for i, row in enumerate(order)}
+    undated = uses.where("created_at is null")
+    sizes = [row["count"] for row in undated.groupBy(discounts._id_ranges(undated)).count().collect()]
+    assert len(sizes) >= 10 and max(sizes) < 2 * 2700 / 10
+
+
+def test_one_pass_stores_good_and_refused_rows_and_counts_rules(spark, sf001, tmp_path):
+    rules = Store(spark, sf001).pricing_rules
+    wrong = rules.limit(3).withColumn("base_take_rate", F.lit(-1).cast("decimal(5,2)"))
+    seen = quality.store_checked(rules.union(wrong), "pricing_rules", str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert seen["rows"] == rules.count() + 3 and seen["base_take_rate_out_of_range"] == 3 == stored.where("not valid").count()
