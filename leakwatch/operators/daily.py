@@ -31,7 +31,7 @@ def _amount(col: str = "leakage_amount") -> Column:
     return F.coalesce(F.col(col), dec("0.00"))
 
 
-def _materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back."""
     path = work_path(df.sparkSession, "rollups", f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
@@ -96,8 +96,8 @@ def daily_summary(transactions: DataFrame, findings: DataFrame,
     checkpoint, column pruning gives each piece its own copy of the rollup
     and the tables are scanned once per piece.
     """
-    return summary_of_rollups(_materialize(ledger_rollup(transactions), "ledger"),
-                              _materialize(findings_rollup(findings), "findings"), spine, top_k)
+    return summary_of_rollups(materialize(ledger_rollup(transactions), "ledger"),
+                              materialize(findings_rollup(findings), "findings"), spine, top_k)
 
 
 def merged_rollup(parts: DataFrame) -> DataFrame:

@@ -82,8 +82,9 @@ class StoredDays:
     def summary(self, days: list[date] | None = None) -> DataFrame:
         """The daily summary of ``days``, or of the whole range, from the partial totals alone."""
         spine = None if days is None else self.store.spark.createDataFrame([(day,) for day in days], "report_date date")
-        return daily.summary_of_rollups(daily.merged_rollup(self.sales.read(days)),
-                                        daily.merged_rollup(self.found.read(days)), spine)
+        merged = [daily.materialize(daily.merged_rollup(table.read(days)), name)
+                  for name, table in (("sales", self.sales), ("found", self.found))]
+        return daily.summary_of_rollups(*merged, spine)
 
     def save_summary(self, as_of: str, days: list[date] | None = None) -> DataFrame:
         """Put the summary of ``days`` in place of the stored rows of those dates; returns it."""
