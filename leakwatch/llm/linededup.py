@@ -20,6 +20,8 @@ _LINE_STEP = 7919
 _LIST_ROWS = 500_000
 _LIST_COUNTERS = 1 << 16
 _WORDS = r"[\x20\x09-\x0D]+"
+# What the filters need to know of a line, in one column: columns cost more than bytes on the way to Python.
+_ABOUT = np.dtype([("low", "<u8"), ("high", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("size", "<i4")])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTOR = 0x100000001B3
 
@@ -72,6 +74,20 @@ def _joined(batch: pa.RecordBatch):
             held, size, start = [], 0, i + 1
 
 
+def _packed(low: np.ndarray, high: np.ndarray, doc: np.ndarray, line: np.ndarray, size: np.ndarray) -> pa.Array:
+    about = np.empty(len(low), _ABOUT)
+    for name, values in zip(_ABOUT.names, (low, high, doc, line, size)):
+        about[name] = values
+    ends = np.arange(len(low) + 1, dtype=np.int32) * _ABOUT.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(low), [None, pa.py_buffer(ends), pa.py_buffer(about)])
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([
+        np.frombuffer(chunk.buffers()[2], _ABOUT, len(chunk), int(np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset]))
+        for chunk in column.chunks if len(chunk)])
+
+
 def word_counts(docs: DataFrame) -> np.ndarray:
     """How often the words of each counter occur in all documents; its size is fixed."""
     def counted(batches):
@@ -90,7 +106,7 @@ def word_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _line_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
-    """Each line's word set: hash, size, signature and prefix, the rarest words first.
+    """Each line's word set: hash, what the filters need (about) and prefix, the rarest words first.
 
     Sorted by rarity, two sets of the wanted similarity share a word among
     the first ``n - ceil(similarity * n) + 1`` of each.
@@ -133,79 +149,95 @@ def _line_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFr
                 taken = np.repeat(heads - (ends - prefix), prefix) + np.arange(int(ends[-1]))
                 doc = np.searchsorted(texts, np.append(0, breaks[:-1] + 1)[line[heads]], "right") - 1
                 first_line = np.searchsorted(breaks, texts)
+                doc_ids, line = np.array(ids, np.int64)[doc], (line[heads] - first_line[doc]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(whole.view(np.int64)), pa.array([ids[i] for i in doc], pa.int64()),
-                    pa.array((line[heads] - first_line[doc]).astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                    *(pa.array(half.view(np.int64)) for half in odd),
+                    pa.array(whole.view(np.int64)), pa.array(doc_ids), pa.array(line), _packed(*odd, doc_ids, line, sizes),
                     pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32),
                                              (tokens[taken] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)),
-                ], ["words", "doc_id", "line", "size", "odd_low", "odd_high", "prefix"])
+                ], ["words", "doc_id", "line", "about", "prefix"])
+
+    return docs.mapInArrow(cut, "words long, doc_id long, line int, about binary, prefix array<int>")
+
 
-    return docs.mapInArrow(cut, "words long, doc_id long, line int, size int, odd_low long, odd_high long, prefix array<int>")
+def _roles(probe: str, early: str, seen: str):
+    """One number for three conditions on a posting; see ``_candidates``."""
+    return F.expr(f"cast(int({probe}) + 2 * int({early}) + 4 * int({seen}) as int)").alias("roles")
 
 
 def _candidates(postings: DataFrame, similarity: float, skip: int, width: int) -> DataFrame:
     """Earlier lines that each line may match, ``width`` in each posting list after the first ``skip``.
 
-    ``postings`` holds word, place, the line's columns and whether the line is
-    a probe, is tried by the probes (early), and whether the list was tried
-    before (seen); only then are the first ``skip`` left out. Within a list
-    the earliest lines come first, and a line that has its share leaves the
-    list, so lists of many near copies take time in proportion to their
-    length. ``more`` tells that the list has further lines to try.
+    ``postings`` holds word, place, about and roles: whether the line is a
+    probe, is tried by the probes (early), and whether the list was tried
+    before (seen); only then are the first ``skip`` left out. A list is cut
+    into classes of size, and a line meets only its own class and the two
+    beside it, since no other size can be similar enough. Within a class the
+    earliest lines come first, and a line that has its share leaves the list,
+    so lists of many near copies take time in proportion to their length.
+    ``word`` names the list if it has further lines to try, else it is null.
     """
     share = similarity / (1 + similarity)
+    # A little wider than the widest gap between similar sizes, so rounding never puts these two classes apart.
+    class_width = -np.log(similarity) * (1 + 1e-9)
 
     def matched(batches):
         held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
         table = pa.Table.from_batches(held)
-        word, place, doc, line, size, probe, early, seen, low, high = (table.column(c).to_numpy() for c in (
-            "word", "place", "doc_id", "line", "size", "probe", "early", "seen", "odd_low", "odd_high"))
+        word, place, roles = (table.column(c).to_numpy() for c in ("word", "place", "roles"))
         order = np.argsort(word)  # most words occur in one line only
-        alone = np.append(True, np.diff(word[order]) != 0)
-        order = order[~(alone & np.append(alone[1:], True))]
-        if not len(order):
+        heads = np.append(True, np.diff(word[order]) != 0)
+        shared = ~(heads & np.append(heads[1:], True))
+        if not shared.any():
             return
-        order = order[np.lexsort((line[order], doc[order], word[order]))]
-        word, place, doc, line, size, probe, early, seen = (
-            x[order] for x in (word, place, doc, line, size, probe, early, seen))
-        low, high = low[order].view(np.uint64), high[order].view(np.uint64)
-        heads = np.append(True, word[1:] != word[:-1])
-        start = np.flatnonzero(heads)[np.cumsum(heads) - 1]
-        tried = np.flatnonzero(early)
-        before = np.cumsum(early) - early
-        start = before[start]
-        later = before - start
-        left_out = np.where(seen, skip, 0)
-        found = np.zeros(len(word), np.int32)
-        active, step = np.flatnonzero(probe & (later > 0)), 0
-        while len(active):
-            a = tried[start[active] + step]
-            both = size[a] + size[active]
-            need = np.ceil(share * both - 1e-9)
-            rest = np.minimum(size[a] - place[a], size[active] - place[active])
-            near = (rest >= need) & (np.minimum(size[a], size[active]) >= similarity
-                                     * np.maximum(size[a], size[active]) - 1e-9)
-            odd = np.bitwise_count(low[a] ^ low[active]) + np.bitwise_count(high[a] ^ high[active])
-            near &= odd <= both - 2 * need
-            # Two words of one line may share the bits kept of them and put it into a list twice.
-            near &= (doc[a] != doc[active]) | (line[a] != line[active])
-            hit, target = active[near], a[near]
-            found[hit] += 1
-            out = found[hit] > left_out[hit]
-            step += 1
-            last = later <= step
-            more = (found >= skip + width) & ~last
-            if out.any():
-                hit, target = hit[out], target[out]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (doc[hit], line[hit], doc[target], line[target], more[hit])],
-                    ["doc_id", "line", "early_doc", "early_line", "more"])
-            active = active[~last[active] & (found[active] < skip + width)]
-
-    return postings.mapInArrow(matched, "doc_id long, line int, early_doc long, early_line int, more boolean")
+        lists, order = np.cumsum(heads)[shared], order[shared]
+        about = _unpacked(table.column("about"))[order]
+        by_line = np.lexsort((about["line"], about["doc"]))
+        lines = about[["doc", "line"]][by_line]
+        rank = np.empty(len(order), np.int64)
+        rank[by_line] = np.cumsum(np.append(False, lines[1:] != lines[:-1]))
+        classes = np.floor(np.log(about["size"]) / class_width).astype(np.int64) + 1
+        first = (lists * (int(classes.max()) + 2) + classes) * len(order)
+        by_list = np.argsort(first + rank)
+        order, about, first, rank = order[by_list], about[by_list], first[by_list], rank[by_list]
+        word, place, roles = word[order], place[order], roles[order]
+        size, low, high = (np.ascontiguousarray(about[c]) for c in ("size", "low", "high"))
+        rest = size - place
+        tried, probes = np.flatnonzero(roles & 2), np.flatnonzero(roles & 1)
+        keys, own, own_rank = (first + rank)[tried], first[probes], rank[probes]
+        spans = [(np.searchsorted(keys, own + shift), np.searchsorted(keys, own + shift + own_rank))
+                 for shift in (0, -len(order), len(order))]
+        untried = sum(end - start for start, end in spans)
+        left_out = np.where(roles[probes] & 4, skip, 0)
+        found = np.zeros(len(probes), np.int32)
+        for start, end in spans:
+            untried = untried - (end - start)
+            active, step = np.flatnonzero((end > start) & (found < skip + width)), 0
+            while len(active):
+                a, b = tried[start[active] + step], probes[active]
+                both = size[a] + size[b]
+                need = np.ceil(share * both - 1e-9)
+                near = np.flatnonzero(np.minimum(rest[a], rest[b]) >= need)
+                hit, a, b = active[near], a[near], b[near]
+                odd = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+                near = odd <= both[near] - 2 * need[near]
+                hit, a, b = hit[near], a[near], b[near]
+                found[hit] += 1
+                step += 1
+                out = found[hit] > left_out[hit]
+                if out.any():
+                    hit, a, b = hit[out], about[a[out]], b[out]
+                    more = (found[hit] >= skip + width) & (end[hit] - start[hit] - step + untried[hit] > 0)
+                    # Lists in parts carry the word in the upper half of their number.
+                    names = word[b] if word.dtype == np.int32 else (word[b] >> 32).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(np.ascontiguousarray(x)) for x in (
+                            about["doc"][b], about["line"][b], a["doc"], a["line"])), pa.array(names, mask=~more)],
+                        ["doc_id", "line", "early_doc", "early_line", "word"])
+                active = active[(end[active] - start[active] > step) & (found[active] < skip + width)]
+
+    return postings.mapInArrow(matched, "doc_id long, line int, early_doc long, early_line int, word int")
 
 
 def _list_parts(postings: DataFrame, name: str) -> DataFrame:
@@ -228,12 +260,10 @@ def _in_parts(postings: DataFrame, parts: DataFrame, before: int, tried: int) ->
         .fillna(1, ["parts", "groups"]) \
         .withColumn("part", F.expr("cast(pmod(xxhash64(doc_id, line), parts) as int)")) \
         .withColumn("group", F.expr("cast(pmod(xxhash64(line, doc_id), groups) as int)"))
-    columns = ["doc_id", "line", "size", "odd_low", "odd_high", "place"]
 
     def lists(rows: DataFrame, part: str, group: str, probe: str, early: str) -> DataFrame:
-        return rows.select(*columns, F.expr(f"shiftleft(cast(word as long), 32) + shiftleft(cast({part} as long), 16) + {group}")
-                           .alias("word"), F.expr(probe).alias("probe"), F.expr(early).alias("early"),
-                           F.expr(f"parts = 1 or {part} < {before}").alias("seen"))
+        return rows.select("about", "place", F.expr(f"shiftleft(cast(word as long), 32) + shiftleft(cast({part} as long), 16) + {group}")
+                           .alias("word"), _roles(probe, early, f"parts = 1 or {part} < {before}"))
 
     long = numbered.where("parts > 1")
     return lists(numbered.where("parts = 1"), "0", "0", "probe", "true") \
@@ -288,14 +318,14 @@ def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         f"transform(filter(split(words, r'{_WORDS}'), word -> word <> ''), word -> xxhash64(word))")).alias("words"))
 
 
-def _sharing_a_word(firsts: DataFrame, probes: DataFrame) -> DataFrame:
-    """The lines of ``firsts`` with a prefix word that one of ``probes`` has, and a few more.
+def _with_words(firsts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines of ``firsts`` with a ``word`` of ``wanted`` in their prefix, and a few more.
 
-    Of their prefixes only those words stay, with their ``places``, so a long
-    line takes no part in lists that no probe is in.
+    Of their prefixes only those words stay, with their ``places``, so a line
+    takes no part in lists that are done with.
     """
-    held = firsts.sparkSession.sparkContext.broadcast(_bitmap(probes.select(
-        F.explode("prefix").alias("word")).select(F.col("word").bitwiseAND(F.lit(_BITMAP_BITS - 1)).alias("bit"))))
+    held = firsts.sparkSession.sparkContext.broadcast(_bitmap(
+        wanted.select(F.col("word").bitwiseAND(F.lit(_BITMAP_BITS - 1)).alias("bit"))))
 
     def passed(batches):
         for batch in batches:
@@ -310,16 +340,16 @@ def _sharing_a_word(firsts: DataFrame, probes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(batch.column, rest), *lists], [*rest, "prefix", "places"]) \
                 .filter(pa.array(hits[1:] > hits[:-1]))
 
-    return firsts.select("doc_id", "line", "size", "odd_low", "odd_high", "prefix").mapInArrow(
-        passed, "doc_id long, line int, size int, odd_low long, odd_high long, prefix array<int>, places array<int>")
+    return firsts.select("doc_id", "line", "about", "prefix").mapInArrow(
+        passed, "doc_id long, line int, about binary, prefix array<int>, places array<int>")
 
 
 def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float, width: int = 2) -> DataFrame:
     """The lines (doc_id, line) of ``firsts`` whose word set is near that of an earlier one.
 
     A line is done with its first verified match, so each round tries only a
-    few earlier lines of each posting list, and the next round only the lines
-    that are still unmatched and have more to try, with eight times as many.
+    few earlier lines of each posting list, and the next round only those lists
+    in which a still unmatched line has more to try, with eight times as many.
     Of a long list, each round tries eight times as many parts.
     """
     undecided, skip, matches, before, parts_tried = None, 0, None, 0, 1
@@ -328,18 +358,16 @@ def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float,
     while True:
         rows, placed = firsts.withColumn("probe", F.lit(True)), F.posexplode("prefix").alias("place", "word")
         if undecided is not None:
-            probes = firsts.join(undecided, ["doc_id", "line"], "left_semi")
-            near = _sharing_a_word(firsts, probes)
-            rows = near.join(undecided.withColumn("probe", F.lit(True)), ["doc_id", "line"], "left") \
-                .fillna(False, "probe")
+            probes = undecided.select("doc_id", "line").distinct().withColumn("probe", F.lit(True))
+            rows = _with_words(firsts, undecided).join(probes, ["doc_id", "line"], "left").fillna(False, "probe")
             placed = F.inline(F.arrays_zip(F.col("places").alias("place"), F.col("prefix").alias("word")))
-        postings = rows.select("doc_id", "line", "size", "odd_low", "odd_high", "probe", placed)
+        postings = rows.select("doc_id", "line", "about", "probe", placed)
         if longest > 1:
             lists = _in_parts(postings, parts, before, parts_tried)
         else:
-            lists = postings.withColumns({"early": F.lit(True), "seen": F.lit(True)})
+            lists = postings.select("about", "place", "word", _roles("probe", "true", "true"))
         tried = _candidates(lists.repartition("word"), similarity, skip, width) \
-            .groupBy("doc_id", "line", "early_doc", "early_line").agg(F.max("more").alias("more")).checkpoint()
+            .groupBy("doc_id", "line", "early_doc", "early_line").agg(F.collect_set("word").alias("more")).checkpoint()
         wanted = tried.select("doc_id", "line").union(tried.select("early_doc", "early_line")).distinct()
         sets = _word_sets(docs, wanted).checkpoint()
         early = sets.select(F.col("doc_id").alias("early_doc"), F.col("line").alias("early_line"),
@@ -348,15 +376,15 @@ def repeated_line_matches(docs: DataFrame, firsts: DataFrame, similarity: float,
         verified = tried.join(sets, ["doc_id", "line"]).join(early, ["early_doc", "early_line"]) \
             .groupBy("doc_id", "line").agg(
                 F.max(shared >= similarity * (F.size("words") + F.size("early_words") - shared) - F.lit(1e-9))
-                .alias("matched"), F.max("more").alias("more")).checkpoint()
+                .alias("matched"), F.flatten(F.collect_set("more")).alias("more")).checkpoint()
         new = verified.where("matched").select("doc_id", "line")
         matches = new if matches is None else matches.union(new)
-        undecided = verified.where("more and not matched").select("doc_id", "line")
+        undecided = verified.where("not matched").select("doc_id", "line", F.explode("more").alias("word"))
         if parts_tried < longest:
             waiting = postings.where("probe").join(
                 F.broadcast(parts.where(F.col("parts") > parts_tried)),
                 F.col("word").bitwiseAND(F.lit(_LIST_COUNTERS - 1)) == F.col("counter"), "left_semi")
-            undecided = undecided.union(waiting.select("doc_id", "line").join(new, ["doc_id", "line"], "left_anti")) \
+            undecided = undecided.union(waiting.select("doc_id", "line", "word").join(new, ["doc_id", "line"], "left_anti")) \
                 .distinct().checkpoint()
         if not undecided.limit(1).count():
             return matches
@@ -382,7 +410,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     with shuffle_files_removed(docs.sparkSession):
         firsts = _line_sets(narrow, word_counts(narrow), similarity).groupBy("words") \
-            .agg(F.min(F.struct("doc_id", "line", "size", "odd_low", "odd_high", "prefix")).alias("first")) \
+            .agg(F.min(F.struct("doc_id", "line", "about", "prefix")).alias("first")) \
             .select("first.*").checkpoint()
         matches = repeated_line_matches(narrow, firsts, similarity)
     kept = firsts.select("doc_id", "line").join(matches, ["doc_id", "line"], "left_anti") \
