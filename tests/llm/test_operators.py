@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leakwatch.llm import linededup, rans
-from leakwatch.llm.ann import nearest_neighbours
+from leakwatch.llm.ann import _projected, nearest_neighbours
 from leakwatch.llm.chat import format_preferences
 from leakwatch.llm.components import connected_components
 from leakwatch.llm.linededup import drop_repeated_lines, word_hashes
@@ -308,3 +308,11 @@ def test_empty_tables(spark, docs, vectors, tmp_path):
     write_token_ids(none, str(tmp_path / "ids"))
     assert not read_token_ids(spark, str(tmp_path / "ids")).count()
     assert not score_quality(none, train_quality_model(none, none.selectExpr("doc_id", "1 as quality"))).count()
+
+
+def test_a_search_does_not_depend_on_earlier_ones():
+    rows = np.random.default_rng(12).normal(size=(3000, 16))
+    once, often = _projected(rows), _projected(rows)
+    for other in range(50, 90):
+        often(100 * rows[other], other, 20)
+    assert all((once(rows[i], i, 20)[0] == often(rows[i], i, 20)[0]).all() for i in (3, 1, 2))
