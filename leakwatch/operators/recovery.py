@@ -3,11 +3,16 @@ how a finding moves through its lifecycle."""
 
 from __future__ import annotations
 
+import heapq
+from datetime import datetime
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakwatch.functions.ordering import global_rank
+from leakwatch.functions.timeutil import utc_ts
 from leakwatch.policy import CODED, Policy
 from leakwatch.schemas import STATUSES
 
@@ -115,6 +120,54 @@ def backlog_schedule(findings: DataFrame, team: DataFrame, as_of: Column,
         as_of + F.make_dt_interval(hours=(F.col("run") * F.lit(every_hours)).cast("int")))
 
 
+def scheduled_assignments(findings: DataFrame, updates: DataFrame, team: DataFrame, start: datetime, runs: int,
+                          every_hours: int = 4, policy: Policy = CODED) -> DataFrame:
+    """What a series of recovery runs from ``start`` hands to the team, while the team changes findings itself.
+
+    Each run takes the head of the queue among the findings that exist by then
+    and are still detected. A finding leaves the queue when a run takes it or
+    when ``updates`` first start its investigation, so the runs in which it can
+    be taken lie in a row. Of the findings that share their first and last run,
+    all runs together take only the head. These heads are all that one task
+    replays, at most ``queue_size`` for each run and each pair of runs.
+
+    Returns id, queue_position, assigned_to, assignee_name and assigned_at.
+    """
+    begin, step = utc_ts(start), every_hours * 3_600_000_000
+    passed = lambda at: F.unix_micros(at) - F.unix_micros(begin)
+    started = updates.where((F.col("new_status") == "investigating") & (F.col("changed_at") >= begin)) \
+        .groupBy(F.col("finding_id").alias("id")).agg(F.min("changed_at").alias("_started"))
+    waiting = detected(findings).join(started, "id", "left") \
+        .withColumn("first_run", F.greatest(F.lit(0), F.coalesce(F.ceil(passed(F.col("created_at")) / step), F.lit(0)))) \
+        .withColumn("last_run", F.least(F.lit(runs - 1), F.coalesce(F.floor(passed(F.col("_started")) / step),
+                                                                    F.lit(runs - 1)))) \
+        .where("first_run <= last_run")
+    alike = Window.partitionBy("first_run", "last_run").orderBy(*queue_order(policy))
+    heads = waiting.withColumn("_place", F.row_number().over(alike)).where(F.col("_place") <= runs * policy.queue_size) \
+        .where(F.col("_place") <= (F.col("last_run") - F.col("first_run") + 1) * policy.queue_size) \
+        .withColumn("place", F.row_number().over(Window.orderBy(*queue_order(policy)))) \
+        .select("id", "place", "first_run", "last_run")
+
+    def replay(pool: pd.DataFrame) -> pd.DataFrame:
+        pool, queue, taken = pool.sort_values("first_run"), [], []
+        arriving = list(zip(pool.first_run, pool.place, pool.last_run, pool.id))[::-1]
+        for run in range(runs):
+            while arriving and arriving[-1][0] <= run:
+                heapq.heappush(queue, arriving.pop()[1:])
+            position = 0
+            while queue and position < policy.queue_size:
+                _, last, finding = heapq.heappop(queue)
+                if last >= run:
+                    taken.append((finding, run, position))
+                    position += 1
+        return pd.DataFrame(taken, columns=["id", "run", "queue_position"])
+
+    taken = heads.groupBy().applyInPandas(replay, "id string, run long, queue_position int")
+    return assign_round_robin(taken, team, "queue_position").select(
+        "id", "queue_position", "assigned_to", "assignee_name",
+        F.timestamp_micros(F.unix_micros(begin) + F.col("run") * F.lit(step)).alias("assigned_at"))
+
+
 def advance_status(findings: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply status changes along the lifecycle, in (changed_at, update_id) order.
 

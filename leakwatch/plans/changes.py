@@ -20,6 +20,7 @@ from leakwatch.operators import maintenance as mnt
 from leakwatch.operators import quality
 from leakwatch.operators import recovery as rec
 from leakwatch.policy import CODED
+from leakwatch.schemas import STATUSES
 from leakwatch.sources.versions import ChangingStore
 
 PERIOD_END = "2024-04-01 00:00:00"
@@ -67,6 +68,43 @@ def advance_status(spark: SparkSession, root: str, folder: str | None = None) ->
     return moved
 
 
+def recovery_week(spark: SparkSession, root: str, folder: str | None = None,
+                  start: str = "2024-03-25 00:00:00", days: int = 7) -> DataFrame:
+    """Replay the recovery desk from ``start``: a run every four hours, and the team's changes between the runs.
+
+    Stores the findings as they stand at the end, and the refused changes
+    with a reason; returns the findings that a run or an accepted change altered.
+    """
+    s = ChangingStore(spark, root, folder)
+    findings, end = s.leakage_findings, as_datetime(start) + timedelta(days=days)
+    updates = s.finding_updates.where((F.col("changed_at") >= utc_ts(start)) & (F.col("changed_at") < utc_ts(end))) \
+        .dropDuplicates(["update_id"])
+    s.change(replace={"week_assignments": rec.scheduled_assignments(
+        findings, updates, s.recovery_team, as_datetime(start), runs=days * 6)})
+    assigned = s.table("week_assignments").select("id", F.struct("assigned_to", "assigned_at").alias("_run"))
+    taken = F.col("_run").isNotNull()
+    handed = findings.join(F.broadcast(assigned), "id", "left") \
+        .withColumn("status", F.when(taken, "investigating").otherwise(F.col("status")))
+    for name in ("assigned_to", "assigned_at"):
+        handed = handed.withColumn(name, F.when(taken, F.col("_run")[name]).otherwise(F.col(name)))
+    # Until its run a finding was detected, and a change that moved it on would have kept it from the run.
+    timed = updates.join(F.broadcast(assigned), F.col("finding_id") == F.col("id"), "left").drop("id")
+    early = F.coalesce(F.col("changed_at") < F.col("_run.assigned_at"), F.lit(False))
+    advanced, refused = rec.advance_status(handed, timed.where(~early).drop("_run"))
+    reason = F.when(F.col("new_status").isin(*STATUSES), "disallowed_move").otherwise("unknown_status")
+    refused = refused.unionByName(timed.where(early).withColumn("reason", reason).select(refused.columns))
+    s.change(replace={"week_changes": advanced, "refused_status_changes": refused})
+    moved = s.table("week_changes").select(
+        "id", F.struct("status", "resolved_at", "resolution_notes").alias("_new"))
+    after = handed.join(moved, "id", "left")
+    altered = after.where(taken | F.col("_new").isNotNull())
+    for name in ("status", "resolved_at", "resolution_notes"):
+        value = F.when(F.col("_new").isNotNull(), F.col("_new")[name]).otherwise(F.col(name))
+        after, altered = after.withColumn(name, value), altered.withColumn(name, value)
+    s.change(replace={"leakage_findings": after, "week_results": altered.drop("_run", "_new")})
+    return s.table("week_results").select("id", "status", "assigned_to", "assigned_at", "resolved_at")
+
+
 def check_references(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Store findings with and without their transaction apart, as ``checked_findings``; returns each one's state."""
     s = ChangingStore(spark, root, folder)

@@ -12,6 +12,7 @@ from leakwatch.operators import claims
 from leakwatch.operators import commission as com
 from leakwatch.operators import intake as itk
 from leakwatch.operators import maintenance as mnt
+from leakwatch.operators import odds
 from leakwatch.operators import recovery as rec
 from leakwatch.plans.validation import COMMISSION_VALIDATION_SQL
 from leakwatch.sources.tables import Store
@@ -26,6 +27,11 @@ def seller_statements(spark: SparkSession, root: str) -> DataFrame:
     return claims.seller_statements(s.leakage_findings, s.txn_ledger)
 
 
+def recovery_odds(spark: SparkSession, root: str, since: str = "2024-03-01 00:00:00") -> DataFrame:
+    """How likely each finding since then is to be recovered, and the money to expect from it."""
+    return odds.recovery_odds(Store(spark, root).leakage_findings, utc_ts(since))
+
+
 def commission_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Transactions charged far less commission than their peers, whether or not a rule exists."""
     s = Store(spark, root)
