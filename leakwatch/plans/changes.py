@@ -59,12 +59,7 @@ def advance_status(spark: SparkSession, root: str, folder: str | None = None) ->
     advanced, refused = rec.advance_status(findings, s.finding_updates)
     s.change(replace={"advanced_findings": advanced, "refused_status_changes": refused})
     moved = s.table("advanced_findings")
-    new = moved.select("id", F.struct("status", "resolved_at", "resolution_notes").alias("_new"))
-    changed = findings.join(new, "id", "left")
-    for name in ("status", "resolved_at", "resolution_notes"):
-        changed = changed.withColumn(name, F.when(F.col("_new").isNotNull(), F.col("_new")[name])
-                                     .otherwise(F.col(name)))
-    s.change(replace={"leakage_findings": changed})
+    s.change(replace={"leakage_findings": rec.apply_status_changes(findings, moved)})
     return moved
 
 
@@ -94,14 +89,9 @@ def recovery_week(spark: SparkSession, root: str, folder: str | None = None,
     reason = F.when(F.col("new_status").isin(*STATUSES), "disallowed_move").otherwise("unknown_status")
     refused = refused.unionByName(timed.where(early).withColumn("reason", reason).select(refused.columns))
     s.change(replace={"week_changes": advanced, "refused_status_changes": refused})
-    moved = s.table("week_changes").select(
-        "id", F.struct("status", "resolved_at", "resolution_notes").alias("_new"))
-    after = handed.join(moved, "id", "left")
-    altered = after.where(taken | F.col("_new").isNotNull())
-    for name in ("status", "resolved_at", "resolution_notes"):
-        value = F.when(F.col("_new").isNotNull(), F.col("_new")[name]).otherwise(F.col(name))
-        after, altered = after.withColumn(name, value), altered.withColumn(name, value)
-    s.change(replace={"leakage_findings": after, "week_results": altered.drop("_run", "_new")})
+    after = rec.apply_status_changes(handed, s.table("week_changes"))
+    altered = after.where(taken | F.col("_moved")).drop("_run", "_moved")
+    s.change(replace={"leakage_findings": after, "week_results": altered})
     return s.table("week_results").select("id", "status", "assigned_to", "assigned_at", "resolved_at")
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from leakwatch.operators import recovery
 from leakwatch.plans import ingest, notify, reports, scheduled, upkeep, validation
+from leakwatch.sources.tables import Store
 
 
 def plan_text(df) -> str:
@@ -52,3 +54,10 @@ def test_queue_is_a_bounded_top_k(spark, sf001):
     text = plan_text(scheduled.recovery_assignment(spark, sf001))
     assert "TakeOrderedAndProject" in text
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,detected)]" in text
+
+
+def test_status_changes_send_no_growing_table_through_the_driver(spark, sf001):
+    s = Store(spark, sf001)
+    advanced, refused = recovery.advance_status(s.leakage_findings, s.finding_updates)
+    for rows in (advanced, refused, recovery.apply_status_changes(s.leakage_findings, advanced)):
+        assert "Broadcast" not in plan_text(rows)
